@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.numeric import percent_text
 from clientela.operators.features import holds_any, product_count
+from clientela.operators.joins import join_on
 
 
 def penetration(df: DataFrame, by: Sequence[str], flags: Sequence[str], customer: str = "id_cliente") -> DataFrame:
@@ -77,34 +78,42 @@ def family_counts(df: DataFrame, by: Sequence[str], families: Mapping[str, Seque
 
 
 def pair_statistics(df: DataFrame, by: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """Support, confidence and lift of every ordered pair of flags (a before b) held together.
+    """Support, confidence and lift of every pair of flags (a before b in ``flags``) held together.
 
-    One aggregate pass counts each flag and each pair per group; only pairs
-    held together at least once are returned.
+    Each row's holdings become a bit mask, rows are counted per (group, mask)
+    with a map-side partial aggregate, and pairs are expanded only from the
+    distinct masks, weighted by their counts.  The work after the first
+    aggregate depends on the number of distinct holding combinations, not on
+    the number of rows.  Only pairs held together at least once are returned.
     """
     by = list(by)
-    holds = {c: F.coalesce(F.col(c) == 1, F.lit(False)) for c in flags}
-    aggs = [F.count(F.lit(1)).alias("__N")]
-    aggs += [F.count_if(holds[c]).alias(f"__s{i}") for i, c in enumerate(flags)]
-    pairs = []
-    for i, a in enumerate(flags):
-        for j in range(i + 1, len(flags)):
-            pairs.append((i, j))
-            aggs.append(F.count_if(holds[a] & holds[flags[j]]).alias(f"__p{i}_{j}"))
-    stats = df.groupBy(*by).agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(flags[i]).alias("producto_a"), F.lit(flags[j]).alias("producto_b"),
-            F.col(f"__p{i}_{j}").cast("long").alias("ambos"),
-            F.col(f"__s{i}").cast("long").alias("na"), F.col(f"__s{j}").cast("long").alias("nb"),
-        )
-        for i, j in pairs
-    ])
-    long = stats.select(*by, "__N", F.explode(entries).alias("__e")).select(
-        *by, "__N", "__e.producto_a", "__e.producto_b", "__e.ambos", "__e.na", "__e.nb"
-    ).where(F.col("ambos") > 0)
-    return long.select(
-        *by, "producto_a", "producto_b", "ambos", "na", "nb",
+    if len(flags) > 62:
+        raise ValueError("at most 62 flags fit in one mask")
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(flags):
+        mask = mask + F.when(F.col(c) == 1, F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    masks = df.groupBy(*by, mask.alias("__mask")).agg(F.count(F.lit(1)).alias("__rows"))
+    held = F.expr(f"filter(sequence(0, {len(flags) - 1}), i -> ((__mask >> i) & 1) = 1)")
+    per_mask = masks.withColumn("__held", held)
+    totals = masks.groupBy(*by).agg(F.sum("__rows").alias("__N"))
+    singles = (
+        per_mask.select(*by, "__rows", F.explode("__held").alias("__i"))
+        .groupBy(*by, "__i").agg(F.sum("__rows").alias("__n"))
+    )
+    pairs = (
+        per_mask.select(*by, "__rows", "__held", F.explode("__held").alias("__a"))
+        .select(*by, "__rows", "__a", F.explode(F.filter("__held", lambda j: j > F.col("__a"))).alias("__b"))
+        .groupBy(*by, "__a", "__b").agg(F.sum("__rows").alias("ambos"))
+    )
+    names = F.array(*[F.lit(c) for c in flags])
+    na = singles.select(*by, F.col("__i").alias("__a"), F.col("__n").alias("na"))
+    nb = singles.select(*by, F.col("__i").alias("__b"), F.col("__n").alias("nb"))
+    out = join_on(join_on(join_on(pairs, na, by + ["__a"]), nb, by + ["__b"]), totals, by)
+    return out.select(
+        *by,
+        F.element_at(names, F.col("__a") + 1).alias("producto_a"),
+        F.element_at(names, F.col("__b") + 1).alias("producto_b"),
+        "ambos", "na", "nb",
         (F.col("ambos") / F.col("__N")).alias("soporte"),
         (F.col("ambos") / F.col("na")).alias("confianza_a_b"),
         (F.col("ambos") / F.col("nb")).alias("confianza_b_a"),

@@ -1,26 +1,32 @@
 """DuckDB reference SQL for the jobs, one file per query, used to test them.
 
-Queries over the consolidated or the enriched snapshot start from the shared
-definitions in ``consolidated.sql`` and ``enriched.sql``.
+Every file is the body of a query over the raw tables; the shared definitions
+of the consolidated snapshot (``consolidated.sql``) and the enriched snapshot
+(``enriched.sql``) are prepended as common table expressions.  A body that
+starts with a comma adds common table expressions of its own.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_SHARED = ("consolidated.sql", "enriched.sql")
+
 
 def _text(name: str) -> str:
     return resources.files(__name__).joinpath(name).read_text()
 
 
+def reference_sql(name: str) -> str:
+    """Complete DuckDB SQL for query ``name``."""
+    prefix = "WITH " + _text(_SHARED[0]).strip() + ",\n" + _text(_SHARED[1]).strip()
+    body = _text(f"{name}.sql").strip()
+    return prefix + ("\n" if not body.startswith(",") else "") + body
+
+
 def reference_queries() -> dict[str, str]:
-    """Query name to complete DuckDB SQL reading the raw tables."""
-    out: dict[str, str] = {}
-    prefix = "WITH " + _text("consolidated.sql").strip() + ",\n" + _text("enriched.sql").strip() + "\n"
-    for entry in resources.files(__name__).iterdir():
-        name = entry.name
-        if not name.endswith(".sql") or name in ("consolidated.sql", "enriched.sql"):
-            continue
-        body = entry.read_text().strip()
-        out[name[:-4]] = prefix + body if body.startswith(",") or body.upper().startswith("SELECT") is False and body.startswith("--with") else body
-    return out
+    """Query name to complete DuckDB SQL, for every query with a reference file."""
+    names = sorted(
+        e.name[:-4] for e in resources.files(__name__).iterdir() if e.name.endswith(".sql") and e.name not in _SHARED
+    )
+    return {n: reference_sql(n) for n in names}

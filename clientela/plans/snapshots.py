@@ -10,7 +10,7 @@ from clientela.functions.text import normalize_code
 from clientela.operators.cohorts import pair_with_previous, previous_cuts
 from clientela.plans.base import CUT, cartera, catalogue, consolidated, enriched
 from clientela.schema import FLAG_COLUMNS, TENURE_SENTINEL
-from clientela.workspace import write_table
+from clientela.workspace import materialized, write_table
 
 
 def consolidate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,20 +183,27 @@ def merge_current(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     )
 
 
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most recent snapshot row, first cut, number of cuts and whether it is active.
-
-    The current table (all snapshot columns plus the three) is written.
-    """
+def _build_current(spark: SparkSession, data_dir: str) -> DataFrame:
     b = consolidated(spark, data_dir)
     merged = merge_current(None, b)
     # A single aggregate row: the latest cut of the whole snapshot.
     last_cut = b.agg(F.max(CUT).alias("__last"))
-    current = merged.crossJoin(F.broadcast(last_cut)).withColumn(
+    return merged.crossJoin(F.broadcast(last_cut)).withColumn(
         "activo", F.coalesce(F.col(CUT) == F.col("__last"), F.lit(False))
     ).drop("__last")
-    written = write_table(spark, data_dir, "clientes_actuales", current)
-    return written.select("id_cliente", CUT, "archivo", "fila", "primer_corte", "num_cortes", "activo")
+
+
+def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-customer table: every snapshot column of each customer's latest row plus
+    ``primer_corte``, ``num_cortes`` and ``activo``; written once per application."""
+    return materialized(spark, data_dir, "clientes_actuales", lambda: _build_current(spark, data_dir))
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most recent snapshot row, first cut, number of cuts and whether it is active."""
+    return current_table(spark, data_dir).select(
+        "id_cliente", CUT, "archivo", "fila", "primer_corte", "num_cortes", "activo"
+    )
 
 
 def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:

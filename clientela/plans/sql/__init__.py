@@ -17,13 +17,18 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(name).read_text()
 
 
-def reference_sql(name: str) -> str:
-    """Complete DuckDB SQL for query ``name``."""
+def with_shared_tables(body: str) -> str:
+    """``body`` preceded by the shared consolidated and enriched definitions."""
     prefix = "WITH " + _text(_SHARED[0]).strip() + ",\n" + _text(_SHARED[1]).strip()
-    body = _text(f"{name}.sql").strip()
+    body = body.strip()
     return prefix + ("\n" if not body.startswith(",") else "") + body
 
 
+def reference_sql(name: str) -> str:
+    """Complete DuckDB SQL for query ``name``."""
+    return with_shared_tables(_text(f"{name}.sql"))
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to complete DuckDB SQL, for every query with a reference file."""
     names = sorted(

@@ -94,6 +94,18 @@ def materialized(
     return read_back(spark, path, schema)
 
 
+def local_path(path: str) -> str:
+    """``path`` as a file-system path for Python code in tasks (a ``file:`` URI loses its scheme).
+
+    Task-side Python writes (workbooks) need the workspace on a file system
+    mounted on every executor.
+    """
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return path
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved to the checkpoint directory, its lineage cut.
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clientela.functions.numeric import percent_text
 from clientela.operators.features import holds_any, product_count
@@ -80,42 +81,64 @@ def family_counts(df: DataFrame, by: Sequence[str], families: Mapping[str, Seque
 def pair_statistics(df: DataFrame, by: Sequence[str], flags: Sequence[str]) -> DataFrame:
     """Support, confidence and lift of every pair of flags (a before b in ``flags``) held together.
 
-    Each row's holdings become a bit mask, rows are counted per (group, mask)
-    with a map-side partial aggregate, and pairs are expanded only from the
-    distinct masks, weighted by their counts.  The work after the first
-    aggregate depends on the number of distinct holding combinations, not on
-    the number of rows.  Only pairs held together at least once are returned.
+    Each task multiplies its rows' 0/1 holding matrix by itself (numpy), giving
+    per group the rows holding each flag (diagonal) and each pair; Spark then
+    adds the partial matrices per group.  Per task the output is one entry per
+    group and pair, whatever the number of rows, so the shuffle is tiny.
+    Only pairs held together at least once are returned.
     """
+    import numpy as np
+    import pandas as pd
+
     by = list(by)
-    if len(flags) > 62:
-        raise ValueError("at most 62 flags fit in one mask")
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(flags):
-        mask = mask + F.when(F.col(c) == 1, F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    masks = df.groupBy(*by, mask.alias("__mask")).agg(F.count(F.lit(1)).alias("__rows"))
-    held = F.expr(f"filter(sequence(0, {len(flags) - 1}), i -> ((__mask >> i) & 1) = 1)")
-    per_mask = masks.withColumn("__held", held)
-    totals = masks.groupBy(*by).agg(F.sum("__rows").alias("__N"))
-    singles = (
-        per_mask.select(*by, "__rows", F.explode("__held").alias("__i"))
-        .groupBy(*by, "__i").agg(F.sum("__rows").alias("__n"))
-    )
-    pairs = (
-        per_mask.select(*by, "__rows", "__held", F.explode("__held").alias("__a"))
-        .select(*by, "__rows", "__a", F.explode(F.filter("__held", lambda j: j > F.col("__a"))).alias("__b"))
-        .groupBy(*by, "__a", "__b").agg(F.sum("__rows").alias("ambos"))
-    )
+    k = len(flags)
+    holds = [F.coalesce(F.col(c) == 1, F.lit(False)).cast("int").alias(f"__h{i}") for i, c in enumerate(flags)]
+    rows = df.select(*by, *holds)
+    key_fields = [rows.schema[c] for c in by]
+    partial_schema = T.StructType(key_fields + [
+        T.StructField("__a", T.IntegerType()), T.StructField("__b", T.IntegerType()),
+        T.StructField("__n", T.LongType()), T.StructField("__rows", T.LongType()),
+    ])
+    upper_a, upper_b = np.triu_indices(k)
+
+    def gram(batches):
+        totals: dict = {}
+        for batch in batches:
+            keys = batch[by].astype(object).where(batch[by].notna(), None) if by else None
+            matrix = batch[[f"__h{i}" for i in range(k)]].to_numpy(dtype=np.int64)
+            groups = keys.groupby(by, dropna=False).indices if by else {(): np.arange(len(batch))}
+            for key, idx in groups.items():
+                key = key if isinstance(key, tuple) else (key,)
+                x = matrix[idx]
+                g = x.T @ x
+                if key in totals:
+                    totals[key][0] += g
+                    totals[key][1] += len(idx)
+                else:
+                    totals[key] = [g, len(idx)]
+        for key, (g, n) in totals.items():
+            counts = g[upper_a, upper_b]
+            frame = pd.DataFrame({"__a": upper_a.astype("int32"), "__b": upper_b.astype("int32"), "__n": counts,
+                                  "__rows": np.int64(n)})
+            for j, c in enumerate(by):
+                frame.insert(j, c, [key[j]] * len(frame))
+            yield frame
+
+    partial = rows.mapInPandas(gram, partial_schema)
+    summed = partial.groupBy(*by, "__a", "__b").agg(F.sum("__n").alias("__n"), F.sum("__rows").alias("__total"))
+    singles = summed.where(F.col("__a") == F.col("__b"))
+    na = singles.select(*by, "__a", F.col("__n").alias("na"), "__total")
+    nb = singles.select(*by, F.col("__b"), F.col("__n").alias("nb"))
+    pairs = summed.where((F.col("__a") < F.col("__b")) & (F.col("__n") > 0)).select(*by, "__a", "__b", F.col("__n").alias("ambos"))
+    out = join_on(join_on(pairs, na, by + ["__a"]), nb, by + ["__b"])
     names = F.array(*[F.lit(c) for c in flags])
-    na = singles.select(*by, F.col("__i").alias("__a"), F.col("__n").alias("na"))
-    nb = singles.select(*by, F.col("__i").alias("__b"), F.col("__n").alias("nb"))
-    out = join_on(join_on(join_on(pairs, na, by + ["__a"]), nb, by + ["__b"]), totals, by)
     return out.select(
         *by,
         F.element_at(names, F.col("__a") + 1).alias("producto_a"),
         F.element_at(names, F.col("__b") + 1).alias("producto_b"),
         "ambos", "na", "nb",
-        (F.col("ambos") / F.col("__N")).alias("soporte"),
+        (F.col("ambos") / F.col("__total")).alias("soporte"),
         (F.col("ambos") / F.col("na")).alias("confianza_a_b"),
         (F.col("ambos") / F.col("nb")).alias("confianza_b_a"),
-        (F.col("ambos").cast("double") * F.col("__N") / (F.col("na").cast("double") * F.col("nb"))).alias("lift"),
+        (F.col("ambos").cast("double") * F.col("__total") / (F.col("na").cast("double") * F.col("nb"))).alias("lift"),
     )

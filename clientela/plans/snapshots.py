@@ -121,13 +121,12 @@ def validate_rows(rows: DataFrame, branches: DataFrame, portfolios: DataFrame) -
         .join(F.broadcast(known_branches), F.col("oficina") == F.col("__known_oficina"), "left")
         .join(F.broadcast(known_codes), F.col("__code") == F.col("__known_code"), "left")
     )
+    # greatest and least skip nulls: an integer flag outside {0, 1} shows in one of them,
+    # and both are null only when every flag is null.
     flags = [F.col(c) for c in FLAG_COLUMNS]
-    bad_flag = F.lit(False)
-    for f in flags:
-        bad_flag = bad_flag | F.coalesce(~f.isin(0, 1), F.lit(False))
-    all_null = F.lit(True)
-    for f in flags:
-        all_null = all_null & f.isNull()
+    high, low = F.greatest(*flags), F.least(*flags)
+    bad_flag = F.coalesce((high > 1) | (low < 0), F.lit(False))
+    all_null = high.isNull()
     rules = [
         ("id_nulo", F.col("id_cliente").isNull()),
         ("edad_fuera_de_rango", F.col("edad").isNotNull() & ((F.col("edad") < 0) | (F.col("edad") > 120))),

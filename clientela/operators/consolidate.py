@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The winning delivery of a (cut, customer): latest receipt, then greatest file, then smallest row.
-WINNER_ORDER = [F.col("recibido_en").desc(), F.col("archivo").desc(), F.col("fila").asc()]
+
+def winner_order() -> list:
+    """The winning delivery of a (cut, customer): latest receipt, then greatest file, then smallest row."""
+    return [F.col("recibido_en").desc(), F.col("archivo").desc(), F.col("fila").asc()]
 
 
 def latest_delivery(df: DataFrame, keys: Sequence[str] = ("fecha_corte", "id_cliente")) -> DataFrame:
@@ -19,7 +21,7 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("fecha_corte", "id_cli
     carries.  ``row_number() = 1`` is planned with a partial limit before the
     shuffle, so repeats are collapsed map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*WINNER_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*winner_order())
     return (
         df.where(F.col("id_cliente").isNotNull())
         .withColumn("__rn", F.row_number().over(w))

@@ -135,9 +135,11 @@ def _decoder(columns: Sequence[str]):
                     for c in columns:
                         idx = position.get(c)
                         out[c].append(cells.get(idx) if idx is not None else None)
-                frame = pd.DataFrame(out, columns=list(columns))
+                if not rows:
+                    continue
+                frame = pd.DataFrame({c: pd.Series(out[c], dtype=object) for c in columns})
                 frame.insert(0, "fila", pd.Series(rows, dtype="int64"))
-                frame.insert(0, "archivo", name)
+                frame.insert(0, "archivo", pd.Series([name] * len(rows), dtype=object))
                 yield frame
     return decode
 

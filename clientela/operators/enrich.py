@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from clientela.operators.cleaning import (
     drop_sentinel,
-    impute_median,
     parse_currency_column,
     quarantine_sentinel,
     sentinel_to_null,
 )
+from clientela.operators.joins import join_on
+from clientela.operators.quantiles import group_medians
+from clientela.workspace import checkpointed
 from clientela.operators.features import age_segment, holder_flag, product_count
 from clientela.operators.tiers import attach_next_tier, tier_thresholds, wealth_tiers
 from clientela.schema import (
@@ -33,24 +35,40 @@ def enrich(consolidated: DataFrame, by: Sequence[str] = ("fecha_corte",)) -> tup
     2. rows with tenure 9999 are set aside, null tenure is kept;
     3. age 0 becomes null and spending text becomes an amount (0 when unparseable);
     4. null income and age take the cut's median over the remaining rows.
-    Then the investment count and flag, the age segment, the wealth tier and
-    the gap to the next tier are added.  The enriched table keeps every input
-    column, in order, followed by the seven derived columns.
+    All fourteen medians come from one pass: the income and age medians are
+    taken over the rows that steps 2 and 3 keep and clean.  Then the
+    investment count and flag, the age segment, the wealth tier and the gap to
+    the next tier are added.  The enriched table keeps every input column, in
+    order, followed by the seven derived columns.
     """
     by = list(by)
     columns = consolidated.columns
-    step1 = impute_median(consolidated, by, FIRST_MEDIAN_COLUMNS)
-    sentinel_rows = quarantine_sentinel(step1, "antig", TENURE_SENTINEL)
+    kept_row = ~F.col("antig").eqNullSafe(F.lit(TENURE_SENTINEL))
+    median_inputs = {c: F.col(c) for c in FIRST_MEDIAN_COLUMNS}
+    median_inputs["renta_final"] = F.when(kept_row, F.col("renta_final"))
+    median_inputs["edad"] = F.when(kept_row & (F.col("edad") != 0), F.col("edad"))
+    # One row per cut, fixed by a checkpoint so that both outputs reuse it, and broadcast to the rows.
+    medians = checkpointed(group_medians(consolidated, by, median_inputs, prefix="__med_"))
+    with_medians = join_on(consolidated, F.broadcast(medians), by, "left")
+
+    step1 = with_medians
+    for c in FIRST_MEDIAN_COLUMNS:
+        step1 = step1.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"__med_{c}")))
+    sentinel_rows = quarantine_sentinel(step1, "antig", TENURE_SENTINEL).select(*columns)
     kept = drop_sentinel(step1, "antig", TENURE_SENTINEL)
     kept = sentinel_to_null(kept, "edad", 0)
     kept = parse_currency_column(kept, "gastos_tot")
-    step4 = impute_median(kept, by, SECOND_MEDIAN_COLUMNS)
+    step4 = kept
+    for c in SECOND_MEDIAN_COLUMNS:
+        step4 = step4.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"__med_{c}")))
+    step4 = step4.select(*columns)
 
     count = product_count(INVESTMENT_FLAGS)
-    featured = (
-        step4.withColumn("num_prod_inversion", count)
-        .withColumn("tiene_inversion", holder_flag(F.col("num_prod_inversion")))
-        .withColumn("segmento_edad", age_segment("edad"))
+    featured = step4.select(
+        "*",
+        count.alias("num_prod_inversion"),
+        holder_flag(count).alias("tiene_inversion"),
+        age_segment("edad").alias("segmento_edad"),
     )
     tiered = wealth_tiers(featured, by)
     thresholds = tier_thresholds(tiered, by)

@@ -12,9 +12,9 @@ DuckDB's ``quantile_cont`` define it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.numeric import null_if_nan
@@ -123,28 +123,32 @@ def exact_quantiles(
 
 
 def group_quantiles(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], probs: Sequence[float]
+    df: DataFrame, by: Sequence[str], columns: Sequence[str] | Mapping[str, Column], probs: Sequence[float]
 ) -> DataFrame:
     """Long table ``(*by, columna, q, valor)`` of exact quantiles of several columns.
 
-    The columns are stacked into one value column first, so all of them share
-    one pass of split points, counts and sorts.
+    ``columns`` lists column names, or maps output names to column expressions
+    (for example a column restricted to some rows).  The columns are stacked
+    into one value column first, so all of them share one pass of split
+    points, counts and sorts.
     """
     by = list(by)
-    columns = list(columns)
+    named = dict(columns) if isinstance(columns, Mapping) else {c: F.col(c) for c in columns}
     stacked = df.select(
         *by,
         F.explode(
             F.array(*[
-                F.struct(F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor"))
-                for c in columns
+                F.struct(F.lit(name).alias("columna"), expr.cast("double").alias("valor"))
+                for name, expr in named.items()
             ])
         ).alias("__kv"),
     ).select(*by, "__kv.columna", "__kv.valor")
     return exact_quantiles(stacked, by + ["columna"], "valor", probs)
 
 
-def group_medians(df: DataFrame, by: Sequence[str], columns: Sequence[str], prefix: str = "") -> DataFrame:
+def group_medians(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str] | Mapping[str, Column], prefix: str = ""
+) -> DataFrame:
     """One row per ``by`` group with the exact median of each column (null when all are null).
 
     Groups whose values are all null get no row; callers join with a left join.
@@ -152,7 +156,8 @@ def group_medians(df: DataFrame, by: Sequence[str], columns: Sequence[str], pref
     by = list(by)
     long = group_quantiles(df, by, columns, [0.5])
     keyed = by if by else []
-    agg = [F.max(F.when(F.col("columna") == c, F.col("valor"))).alias(prefix + c) for c in columns]
+    names = list(columns.keys()) if isinstance(columns, Mapping) else list(columns)
+    agg = [F.max(F.when(F.col("columna") == c, F.col("valor"))).alias(prefix + c) for c in names]
     if keyed:
         return long.groupBy(*keyed).agg(*agg)
     return long.agg(*agg)

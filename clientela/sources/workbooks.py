@@ -116,7 +116,7 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         yield number, cells
 
 
-def _decoder(columns: Sequence[str]):
+def _decoder(columns: Sequence[str], file_col: str, row_col: str):
     def decode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -137,19 +137,27 @@ def _decoder(columns: Sequence[str]):
                         out[c].append(cells.get(idx) if idx is not None else None)
                 if not rows:
                     continue
-                frame = pd.DataFrame({c: pd.Series(out[c], dtype=object) for c in columns})
-                frame.insert(0, "fila", pd.Series(rows, dtype="int64"))
-                frame.insert(0, "archivo", pd.Series([name] * len(rows), dtype=object))
+                frame = pd.DataFrame({
+                    file_col: pd.Series([name] * len(rows), dtype=object),
+                    row_col: pd.Series(rows, dtype="int64"),
+                    **{c: pd.Series(out[c], dtype=object) for c in columns},
+                })
                 yield frame
     return decode
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    file_col: str = "archivo",
+    row_col: str = "fila",
+) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` file in ``folder``, typed by ``schema``.
 
-    The first sheet row is the header; data rows are tagged with ``archivo``
-    (file name) and ``fila`` (sheet row number), and rows whose cells are all
-    empty are skipped.  Text cells are kept exactly; empty cells are null.
+    The first sheet row is the header; data rows are tagged with ``file_col``
+    (file name) and ``row_col`` (sheet row number), and rows whose cells are
+    all empty are skipped.  Text cells are kept exactly; empty cells are null.
     Raises ``FileNotFoundError`` when the folder holds no workbook.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
@@ -157,11 +165,11 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         raise FileNotFoundError(f"no .xlsx workbook in {folder}")
     columns = [f.name for f in schema.fields]
     text_schema = T.StructType(
-        [T.StructField("archivo", T.StringType()), T.StructField("fila", T.LongType())]
+        [T.StructField(file_col, T.StringType()), T.StructField(row_col, T.LongType())]
         + [T.StructField(c, T.StringType()) for c in columns]
     )
     # A workbook is a zip archive and cannot be split: each file is decoded whole by one task.
-    decoded = files.select("path", "content").mapInPandas(_decoder(columns), text_schema)
+    decoded = files.select("path", "content").mapInPandas(_decoder(columns, file_col, row_col), text_schema)
 
     def typed(field: T.StructField):
         col = F.col(field.name)
@@ -171,7 +179,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
             return col
         return col.try_cast(field.dataType).alias(field.name)
 
-    return decoded.select("archivo", "fila", *[typed(f) for f in schema.fields])
+    return decoded.select(file_col, row_col, *[typed(f) for f in schema.fields])
 
 
 def _cell(ref: str, value) -> str:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientela.functions.numeric import round_half_even
 from clientela.operators import products as prod
 from clientela.operators.ordering import top_k
+from clientela.operators.selection import segment_cohort, value_shares
 from clientela.plans.base import CUT, catalogue, enriched
 from clientela.schema import FLAG_COLUMNS, INVESTMENT_FLAGS, YOUNG
 
@@ -48,17 +48,13 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _young(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched(spark, data_dir).where(F.col("segmento_edad") == YOUNG)
+    return segment_cohort(enriched(spark, data_dir), "segmento_edad", YOUNG)
 
 
 def young_investment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of young customers per cut who hold any investment product, and who hold none."""
-    counts = _young(spark, data_dir).groupBy(CUT, "tiene_inversion").agg(F.count(F.lit(1)).alias("clientes"))
-    per_cut = Window.partitionBy(CUT)
-    return counts.select(
-        CUT, "tiene_inversion", "clientes",
-        round_half_even(F.col("clientes") / F.sum("clientes").over(per_cut), 3).alias("cuota"),
-    )
+    shares = value_shares(_young(spark, data_dir), [CUT], "tiene_inversion", 3)
+    return shares.select(CUT, "tiene_inversion", F.col("filas").alias("clientes"), "cuota")
 
 
 def holdings_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,17 +152,22 @@ def read_workbooks(
     schema: T.StructType,
     file_col: str = "archivo",
     row_col: str = "fila",
+    first_only: bool = False,
 ) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` file in ``folder``, typed by ``schema``.
 
     The first sheet row is the header; data rows are tagged with ``file_col``
     (file name) and ``row_col`` (sheet row number), and rows whose cells are
     all empty are skipped.  Text cells are kept exactly; empty cells are null.
-    Raises ``FileNotFoundError`` when the folder holds no workbook.
+    Raises ``FileNotFoundError`` when the folder holds no workbook.  With
+    ``first_only``, only the first file in path order is read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    if not files.select("path").limit(1).collect():
+    first = files.select("path").orderBy("path").limit(1).collect()
+    if not first:
         raise FileNotFoundError(f"no .xlsx workbook in {folder}")
+    if first_only:
+        files = files.where(F.col("path") == first[0]["path"])
     columns = [f.name for f in schema.fields]
     text_schema = T.StructType(
         [T.StructField(file_col, T.StringType()), T.StructField(row_col, T.LongType())]

@@ -142,3 +142,17 @@ def test_enrich_keeps_columns_and_order(spark, tmp_path):
     got = {r.id_cliente: (r.edad, r.gastos_tot, r.segmento_edad) for r in enriched.collect()}
     assert got == {1.0: (40.0, 3.0, "Adulto (31-45)"), 2.0: (40.0, 3.0, "Adulto (31-45)")}
     assert sentinels.count() == 0
+
+
+def test_column_selection(spark):
+    from clientela.operators.selection import select_columns, select_family, value_shares
+
+    df = spark.createDataFrame([(1, 1, 0, 5)], "id_cliente long, ind_cuentaa int, ind_cvb int, otra int")
+    assert select_columns(df, ["otra", "id_cliente"]).columns == ["otra", "id_cliente"]
+    with pytest.raises(KeyError):
+        select_columns(df, ["id_cliente", "falta"])
+    assert select_columns(df, ["id_cliente", "falta"], strict=False).columns == ["id_cliente"]
+    assert select_family(df, "ind_cuenta", keep=["id_cliente"]).columns == ["id_cliente", "ind_cuentaa"]
+    shares = spark.createDataFrame([(1,), (1,), (0,), (None,)], "x int")
+    got = {r.x: (r.filas, r.cuota) for r in value_shares(shares, [], "x").collect()}
+    assert got == {1: (2, 0.667), 0: (1, 0.333)}

@@ -55,6 +55,8 @@ def test_reads_first_sheet_of_foreign_workbook(spark, tmp_path):
         ("cartera_202501_l0001.xlsx", 2, 30000000001, " par ", None, 1),
         ("cartera_202501_l0001.xlsx", 5, 30000000002, None, 41.5, 0),
     ]
+    only = read_workbooks(spark, str(tmp_path), SCHEMA, first_only=True).select("archivo").distinct().collect()
+    assert [r.archivo for r in only] == ["cartera_202501_l0001.xlsx"]
 
 
 def test_folder_without_workbooks_fails(spark, tmp_path):

@@ -45,14 +45,3 @@ def _build_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table: every consolidated column, cleaned, plus the seven derived columns."""
     return materialized(spark, data_dir, "enriquecido", lambda: _build_enriched(spark, data_dir), partition_by=[CUT])
-
-
-def previous_cuts(df: DataFrame) -> DataFrame:
-    """``(fecha_corte, corte_anterior)`` for every cut present; null for the first one.
-
-    One row per cut: the table is tiny and is broadcast wherever it is joined.
-    """
-    from pyspark.sql import Window
-
-    cuts = df.select(CUT).distinct()
-    return cuts.withColumn("corte_anterior", F.lag(CUT).over(Window.orderBy(CUT)))

@@ -15,17 +15,22 @@ from clientela.operators.quantiles import group_medians, group_quantiles
 from clientela.operators.tiers import tier_label, wealth_tiers as rank_tiers
 from clientela.plans.base import CUT, catalogue, customers, enriched
 from clientela.schema import FLAG_COLUMNS, TIER_LABELS, YOUNG
-from clientela.workspace import materialized
+from clientela.workspace import materialized, write_table
 
 
 def enrich_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each cut and add holdings, age segment, wealth tier and upgrade gap.
 
     The full enriched table (all snapshot columns plus the seven derived ones)
-    is written partitioned by cut, and the non-customer records are written to
-    their own quarantine table.
+    is written partitioned by cut, the non-customer records are written to
+    their own quarantine table, and a report of rows and columns written per
+    cut is written beside them.
     """
     e = enriched(spark, data_dir)
+    report = e.groupBy(CUT).agg(F.count(F.lit(1)).alias("filas")).withColumn(
+        "columnas", F.lit(len(e.columns)).cast("int")
+    )
+    write_table(spark, data_dir, "enriquecido_informe", report)
     return e.select(
         CUT, "id_cliente", "antig", "edad", "totalpasta", "renta_final", "gastos_tot", "fase",
         "sio_vinculacion", "num_prod_inversion", "tiene_inversion", "segmento_edad", "nivel_categoria",

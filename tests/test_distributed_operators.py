@@ -84,3 +84,20 @@ def test_auc_counts_ties_as_half(spark):
     row = evaluate(df).first()
     assert abs(row.auc - brute) < 1e-12
     assert row.vp + row.fn == row.positivos and row.vp + row.fp + row.vn + row.fn == row.n
+
+
+def test_current_table_merge_order_does_not_matter(spark):
+    from clientela.plans.snapshots import merge_current
+
+    rows = spark.createDataFrame(
+        [(1, "2025-01-31", "a"), (1, "2025-02-28", "b"), (2, "2025-01-31", "c"), (3, "2025-03-31", "d"),
+         (2, "2025-03-31", "e"), (1, "2025-03-31", "f")],
+        "id_cliente long, fecha_corte string, archivo string",
+    ).withColumn("fecha_corte", F.col("fecha_corte").cast("date"))
+    at_once = sorted(tuple(r) for r in merge_current(None, rows).collect())
+    cuts = [r.fecha_corte for r in rows.select("fecha_corte").distinct().collect()]
+    for order in (sorted(cuts), sorted(cuts, reverse=True), [cuts[1], cuts[0], cuts[2]] if len(cuts) == 3 else cuts):
+        current = None
+        for cut in order:
+            current = merge_current(current, rows.where(F.col("fecha_corte") == cut))
+        assert sorted(tuple(r) for r in current.collect()) == at_once

@@ -43,14 +43,14 @@ def start_change_stream(
         seen = read_batches(spark, log_dir, _LOG_SCHEMA, before=batch_id)
         fresh = checkpointed(valid_changes(batch).join(seen, "id_novedad", "left_anti"))
         write_batch(fresh.select("id_novedad"), log_dir, batch_id)
-        mark_committed(log_dir, batch_id)
-        earlier = [i for i in committed_batches(state_dir) if i < batch_id]
+        mark_committed(spark, log_dir, batch_id)
+        earlier = [i for i in committed_batches(spark, state_dir) if i < batch_id]
         previous = (
             spark.read.schema(state_schema).parquet(f"{state_dir}/batch_id={earlier[-1]}") if earlier else None
         )
         state = merge_changes(previous, fresh).select(*state_schema.fieldNames())
         write_batch(state, state_dir, batch_id)
-        mark_committed(state_dir, batch_id)
+        mark_committed(spark, state_dir, batch_id)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -60,7 +60,7 @@ def start_change_stream(
 def master_table(spark: SparkSession, master_dir: str, changes_schema: T.StructType) -> DataFrame:
     """Customers present in the latest committed master version."""
     state_dir = f"{master_dir.rstrip('/')}/state"
-    ids = committed_batches(state_dir)
+    ids = committed_batches(spark, state_dir)
     schema = _state_schema(changes_schema)
     if not ids:
         return present_customers(spark.createDataFrame([], schema))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela.operators.consolidate import latest_delivery
 from clientela.operators.features import holds_any
 from clientela.schema import INVESTMENT_FLAGS
-from clientela.streaming.batches import mark_committed, read_batches, write_batch
+from clientela.streaming.batches import batch_of_file, mark_committed, read_batches, write_batch
 
 CUT = "fecha_corte"
 _RAW = T.StructType([
@@ -62,13 +62,13 @@ def start_monthly_kpis(rows: DataFrame, out_dir: str, checkpoint_dir: str, avail
         )
         write_batch(raw, f"{base}/raw", batch_id)
         write_batch(candidates, f"{base}/candidates", batch_id)
-        mark_committed(f"{base}/raw", batch_id)
-        mark_committed(f"{base}/candidates", batch_id)
+        mark_committed(spark, f"{base}/raw", batch_id)
+        mark_committed(spark, f"{base}/candidates", batch_id)
         touched = spark.read.parquet(f"{base}/raw/batch_id={batch_id}").select(CUT).distinct()
         all_raw = read_batches(spark, f"{base}/raw", _RAW).join(F.broadcast(touched), CUT)
         all_candidates = read_batches(spark, f"{base}/candidates", _CANDIDATES).join(F.broadcast(touched), CUT)
         write_batch(figures(all_raw, all_candidates), f"{base}/published", batch_id)
-        mark_committed(f"{base}/published", batch_id)
+        mark_committed(spark, f"{base}/published", batch_id)
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -80,6 +80,6 @@ def published_figures(spark: SparkSession, out_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     published = read_batches(spark, f"{out_dir.rstrip('/')}/published", _FIGURES)
-    with_batch = published.withColumn("__batch", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long"))
+    with_batch = published.withColumn("__batch", batch_of_file())
     latest = Window.partitionBy(CUT).orderBy(F.col("__batch").desc())
     return with_batch.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "__batch")

@@ -22,12 +22,13 @@ def start_snapshot_ingest(
     rows: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the ingestion of the streaming DataFrame ``rows`` into the table under ``table_dir``."""
+    spark = rows.sparkSession
     updates = f"{table_dir.rstrip('/')}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = latest_delivery(batch.where(F.col("id_cliente").isNotNull()))
         write_batch(winners, updates, batch_id)
-        mark_committed(updates, batch_id)
+        mark_committed(spark, updates, batch_id)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

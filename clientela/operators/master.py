@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.text import normalize_code, normalize_operation
+from clientela.operators.ordering import global_rank
 from clientela.schema import OPERATIONS
 
 MASTER_VALUES = ["oficina", "tipcart", "edad", "renta_final", "nivren"]
@@ -85,10 +86,20 @@ def version_history(changes: DataFrame) -> DataFrame:
     """One row per version opened by an ALTA or MODIFICACION, with its validity interval.
 
     A version closes at the customer's next valid change (of any kind); it is
-    open (``vigente``) while no later change exists.
+    open (``vigente``) while no later change exists.  Changes are numbered once
+    over the whole feed by (customer, event time, change id) with a distributed
+    rank, and each is joined to the change numbered next: the join key is
+    unique, so a customer with very many changes spreads over many tasks.
     """
-    ordered = Window.partitionBy("id_cliente").orderBy("registrado_en", "id_novedad")
-    versions = changes.withColumn("valido_hasta", F.lead("registrado_en").over(ordered)).where(F.col("op") != "BAJA")
+    ranked = global_rank(changes, [], ["id_cliente", "registrado_en", "id_novedad"], "__r")
+    following = ranked.select(
+        (F.col("__r") - 1).alias("__r"),
+        F.col("id_cliente").alias("__next_cliente"),
+        F.col("registrado_en").alias("__next_en"),
+    )
+    paired = ranked.join(following, "__r", "left")
+    closes = F.when(F.col("__next_cliente") == F.col("id_cliente"), F.col("__next_en"))
+    versions = paired.withColumn("valido_hasta", closes).where(F.col("op") != "BAJA")
     return versions.select(
         "id_cliente", *MASTER_VALUES, "id_novedad",
         F.col("registrado_en").alias("valido_desde"), "valido_hasta",

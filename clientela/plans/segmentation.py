@@ -295,3 +295,30 @@ def customers_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(CUT, "id_cliente", "oficina", "antig", "edad", "segmento_edad")
 
 
+
+
+def tier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cut and customer, the number of consecutive cuts spent in the current wealth tier.
+
+    A run continues while the customer appears in every cut present and keeps
+    the same tier (a missing tier is a value of its own); a cut without the
+    customer ends the run.  Each customer has at most one row per cut, so the
+    per-customer windows hold at most one row per cut.
+    """
+    from clientela.operators.cohorts import previous_cuts
+
+    e = enriched(spark, data_dir).select(CUT, "id_cliente", "nivel_categoria")
+    cuts = previous_cuts(e)
+    history = Window.partitionBy("id_cliente").orderBy(CUT)
+    rows = e.join(F.broadcast(cuts), CUT).withColumn("__prev_cut", F.lag(CUT).over(history)).withColumn(
+        "__prev_tier", F.lag("nivel_categoria").over(history)
+    )
+    continues = F.coalesce(
+        (F.col("__prev_cut") == F.col("corte_anterior")) & F.col("__prev_tier").eqNullSafe(F.col("nivel_categoria")),
+        F.lit(False),
+    )
+    runs = rows.withColumn("__run", F.sum(F.when(continues, 0).otherwise(1)).over(history))
+    within_run = Window.partitionBy("id_cliente", "__run").orderBy(CUT)
+    return runs.select(
+        CUT, "id_cliente", "nivel_categoria", F.row_number().over(within_run).cast("long").alias("cortes_en_nivel")
+    )

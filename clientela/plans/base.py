@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientela.operators.cleaning import drop_sentinel
 from clientela.operators.consolidate import latest_delivery

@@ -101,3 +101,30 @@ def test_current_table_merge_order_does_not_matter(spark):
         for cut in order:
             current = merge_current(current, rows.where(F.col("fecha_corte") == cut))
         assert sorted(tuple(r) for r in current.collect()) == at_once
+
+
+def test_pair_statistics_match_brute_force(spark):
+    from itertools import combinations
+
+    from clientela.operators.products import pair_statistics
+
+    # Invented holdings: 0/1 flags with nulls and an out-of-range 2, in two groups.
+    rows = [
+        ("a", 1, 1, 0), ("a", 1, None, 1), ("a", 2, 1, 1), ("a", 0, 0, 0),
+        ("b", 1, 1, 1), ("b", None, 1, 1), ("b", 1, 0, None),
+    ]
+    df = spark.createDataFrame(rows, "g string, x int, y int, z int").repartition(3)
+    got = {(r.g, r.producto_a, r.producto_b): (r.ambos, r.na, r.nb, r.lift) for r in pair_statistics(df, ["g"], ["x", "y", "z"]).collect()}
+    expected = {}
+    for g in ("a", "b"):
+        part = [r for r in rows if r[0] == g]
+        n = len(part)
+        holds = {c: [row[i + 1] == 1 for row in part] for i, c in enumerate(["x", "y", "z"])}
+        for a, b in combinations(["x", "y", "z"], 2):
+            both = sum(1 for p, q in zip(holds[a], holds[b]) if p and q)
+            if both:
+                na, nb = sum(holds[a]), sum(holds[b])
+                expected[(g, a, b)] = (both, na, nb, both * n / (na * nb))
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k][:3] == v[:3] and abs(got[k][3] - v[3]) < 1e-12

@@ -6,10 +6,21 @@ import datetime as dt
 import math
 
 import duckdb
+import os
+
+import pytest
 
 TABLES = ["cartera", "entregas", "novedades", "oficinas", "productos", "tipos_cartera", "customer"]
 
 
+def data_root() -> str:
+    """The folder holding sf0.01 and odd, from TEST_DATA_DIR; the test is skipped when unset."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -15,7 +15,7 @@ from clientela.workspace import local_path, table_location
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
+    from compare import data_root
 
     return os.path.join(data_root(), "sf0.01")
 

@@ -28,7 +28,18 @@ from clientela.schema import (
 
 
 def enrich(consolidated: DataFrame, by: Sequence[str] = ("fecha_corte",)) -> tuple[DataFrame, DataFrame]:
-    """Return ``(enriched, sentinel_rows)`` for a consolidated snapshot.
+    """Return ``(enriched, sentinel_rows)`` for a consolidated snapshot (see ``enrich_with_tiers``)."""
+    enriched, sentinel_rows, _ = enrich_with_tiers(consolidated, by)
+    return enriched, sentinel_rows
+
+
+def enrich_with_tiers(
+    consolidated: DataFrame, by: Sequence[str] = ("fecha_corte",)
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return ``(enriched, sentinel_rows, tiers)`` for a consolidated snapshot.
+
+    ``tiers`` holds the wealth rank and tier of every kept row, taken from the
+    same ranking pass as the enriched table.
 
     Per cut, in this order (the order changes the medians):
     1. null ``fase`` and scores take the cut's median over all its rows;
@@ -73,4 +84,5 @@ def enrich(consolidated: DataFrame, by: Sequence[str] = ("fecha_corte",)) -> tup
     tiered = wealth_tiers(featured, by)
     thresholds = tier_thresholds(tiered, by)
     enriched = attach_next_tier(tiered, thresholds, by)
-    return enriched.select(*columns, *DERIVED_COLUMNS), sentinel_rows
+    tiers = tiered.select(*by, "id_cliente", "totalpasta", "rango", "nivel_orden", "nivel_categoria")
+    return enriched.select(*columns, *DERIVED_COLUMNS), sentinel_rows, tiers

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientela.operators.cleaning import drop_sentinel
 from clientela.operators.consolidate import latest_delivery
-from clientela.operators.enrich import enrich
+from clientela.operators.enrich import enrich_with_tiers
 from clientela.schema import TENURE_SENTINEL
 from clientela.sources.tables import load_table
 from clientela.workspace import materialized, write_table
@@ -36,8 +36,9 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, sentinel_rows = enrich(consolidated(spark, data_dir))
+    enriched, sentinel_rows, tiers = enrich_with_tiers(consolidated(spark, data_dir))
     write_table(spark, data_dir, "centinelas", sentinel_rows, partition_by=[CUT])
+    write_table(spark, data_dir, "niveles_riqueza", tiers, partition_by=[CUT])
     return enriched
 
 

@@ -40,6 +40,8 @@ def enrich_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wealth_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by wealth within each cut and cut the ranks into five equal-count tiers."""
+    # The enrichment ranks the same rows (real customers, wealth unchanged) and writes the tiers.
+    enriched(spark, data_dir)
     rows = customers(spark, data_dir).select(CUT, "id_cliente", "totalpasta", "archivo", "fila")
     tiered = materialized(spark, data_dir, "niveles_riqueza", lambda: rank_tiers(rows), partition_by=[CUT])
     return tiered.select(CUT, "id_cliente", "totalpasta", "rango", "nivel_orden", "nivel_categoria")

@@ -12,6 +12,7 @@ import hashlib
 import logging
 import re
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,3 +116,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     workspace_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a new folder of the workspace, and a reader of it.
+
+    Unlike a checkpoint, the reader knows the table's size, so Spark can choose its join by it.
+    """
+    path = f"{workspace_root(df.sparkSession)}/clientela/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return read_back(df.sparkSession, path, df.schema)

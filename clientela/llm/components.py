@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.workspace import checkpointed
+from clientela.workspace import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 
     Each round points every node at its smallest neighbour, follows the pointers to their ends and
-    contracts the links, so a long chain takes few rounds.  Each round is cut off by a reliable
-    checkpoint.
+    contracts the links, so a long chain takes few rounds.  Each round is written to shared storage.
     """
-    links = checkpointed(links.where("a <> b").select("a", "b").distinct())
+    links = saved(links.where("a <> b").select("a", "b").distinct())
     labels = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("b"))
-        pointers = checkpointed(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("to")))
+        pointers = saved(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("to")))
         while True:
             ends = pointers.select(F.col("node").alias("to"), F.col("to").alias("end"))
-            jumped = checkpointed(
+            jumped = saved(
                 pointers.join(ends, "to").select("node", F.col("end").alias("to"), (F.col("end") != F.col("to")).alias("moved"))
             )
             pointers = jumped.select("node", "to")
@@ -33,11 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = pointers.withColumnRenamed("to", "component")
         else:
             step = pointers.select(F.col("node").alias("component"), "to")
-            labels = checkpointed(
+            labels = saved(
                 labels.join(step, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
             )
         a, b = (pointers.select(F.col("node").alias(c), F.col("to").alias(f"to_{c}")) for c in ("a", "b"))
-        links = checkpointed(
+        links = saved(
             links.join(a, "a").join(b, "b").where("to_a <> to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
         )

@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 
 from clientela.llm import hashing
 from clientela.llm.components import connected_components
-from clientela.workspace import checkpointed
+from clientela.workspace import saved
 
 BAND_RATIO = 1.5
 EXACT_DIFFERENCE = 30
 UNTOUCHED_PARTS = 16
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 #: Overlap of 80 % or more of the union, in whole numbers.
 NUMERATOR, DENOMINATOR = 80, 100
 
@@ -132,16 +132,16 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     whole group has none.  Other columns are ignored.
     """
     texts = documents.select("doc_id", hashing.utf8().alias("bytes"))
-    rows = checkpointed(hashing.map_rows(texts, _sets, "doc_id long, n_shingles long, node long"))
+    rows = saved(hashing.map_rows(texts, _sets, "doc_id long, n_shingles long, node long"))
 
     sketches = hashing.map_rows(texts, _sketches, "part long, node long")
     by_node = Window.partitionBy("part").orderBy("node")
     beside = sketches.withColumns({"before": F.lag("node").over(by_node), "after": F.lead("node").over(by_node)})
-    members = checkpointed(beside.where("before <> node or after <> node").select("part", "node").distinct())
+    members = saved(beside.where("before <> node or after <> node").select("part", "node").distinct())
 
     linked_nodes = members.select("node").distinct()
     chosen = rows.join(linked_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    contents = checkpointed(
+    contents = saved(
         hashing.map_rows(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), _contents, "node long, shingles array<long>")
         .dropDuplicates(["node"])
     )
@@ -160,27 +160,28 @@ def _grouped(members: DataFrame, contents: DataFrame) -> DataFrame:
     pivot per part, which needs as many pairs as nodes.  What is still apart after these rounds is
     compared pair by pair, across components only, so no link between components is lost.
     """
-    links = None
     current = members.withColumn("component", F.col("node"))
+    links, groups = None, members.select("node", F.col("node").alias("component")).limit(0)
     for turn in range(PIVOT_ROUNDS + 1):
+        mixed = current.groupBy("part").agg(
+            F.min_by(F.struct("node", "component"), F.xxhash64("component", "node", F.lit(turn))).alias("pivot"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        current = saved(current.join(mixed.where("low < high").select("part", "pivot"), "part"))
+        if current.isEmpty():
+            break
+        apart = F.col("component") != F.col("pivot.component")
         if turn < PIVOT_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn))
-            pivots = current.groupBy("part").agg(
-                F.min_by(F.struct("node", "component"), order).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
-            ).where("low < high").select("part", "pivot")
-            pairs = current.join(pivots, "part").where("component <> pivot.component").select("node", F.col("pivot.node").alias("other"), "part")
-            shared = pairs.groupBy("node", "other").agg(F.count("part").alias("n"))
+            shared = current.where(apart).groupBy("node", F.col("pivot.node").alias("other")).agg(F.count("*").alias("n"))
             pairs = shared.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
         else:
             others = current.select("part", F.col("node").alias("other"), F.col("component").alias("other_component"))
             pairs = current.join(others, "part").where("component < other_component").select("node", "other")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = checkpointed(_verified(pairs, contents))
+        found = saved(_verified(pairs, contents))
+        current = current.select("part", "node", "component")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = connected_components(links)
-            current = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            current = checkpointed(current)
-    if links is None:
-        return members.select("node", F.col("node").alias("component")).limit(0)
+            current = current.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return groups

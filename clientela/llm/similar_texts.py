@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.llm import hashing
@@ -36,6 +36,9 @@ BAND_RATIO = 1.5
 EXACT_DIFFERENCE = 30
 UNTOUCHED_PARTS = 16
 PIVOT_ROUNDS = 2
+#: How many of a component's nearest pairs are verified in the rounds before all that remain are.
+NEAREST_PAIRS = (1, 10)
+CONTENTS = "node long, level long, shingles array<long>, sketch array<long>, finer array<long>"
 #: Overlap of 80 % or more of the union, in whole numbers.
 NUMERATOR, DENOMINATOR = 80, 100
 
@@ -110,9 +113,39 @@ def _sketches(batch: pa.RecordBatch) -> dict:
     return {"part": np.concatenate([*found, np.empty(0, np.uint64)]).astype(np.int64), "node": nodes}
 
 
+def bit_sketch(shingles: np.ndarray, level: int) -> np.ndarray:
+    """``2 ** level`` bits, each the parity of the shingles dealt to it.
+
+    A shingle that only one of two texts has flips one bit, so the number of bits in which two
+    sketches differ is never more than the number of shingles in which the texts do.
+    """
+    bits = np.bincount((shingles & np.uint64((1 << level) - 1)).astype(np.int64), minlength=1 << level) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _contents(batch: pa.RecordBatch) -> dict:
-    sets = [_shingle_set(t).astype(np.int64) for t in batch["bytes"].to_pylist()]
-    return {"node": [_node(s.astype(np.uint64)) for s in sets], "shingles": pa.array(sets, pa.list_(pa.int64()))}
+    sets = [_shingle_set(t) for t in batch["bytes"].to_pylist()]
+    levels = [max(6, len(s).bit_length() + 2) for s in sets]
+    arrays = {
+        "shingles": [s.astype(np.int64) for s in sets],
+        "sketch": [bit_sketch(*x) for x in zip(sets, levels, strict=True)],
+        "finer": [bit_sketch(s, level + 1) for s, level in zip(sets, levels, strict=True)],
+    }
+    return {"node": [_node(s) for s in sets], "level": levels} | {k: pa.array(v, pa.list_(pa.int64())) for k, v in arrays.items()}
+
+
+def _differing_bits() -> Column:
+    """Number of bits in which nodes ``a`` and ``b`` differ, in sketches of the same size."""
+    of_a = F.when(F.col("a.level") < F.col("b.level"), F.col("a.finer")).otherwise(F.col("a.sketch"))
+    of_b = F.when(F.col("b.level") < F.col("a.level"), F.col("b.finer")).otherwise(F.col("b.sketch"))
+    return F.aggregate(F.zip_with(of_a, of_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
+def _may_be_similar() -> Column:
+    """Whether nodes ``a`` and ``b`` are near enough in size and differ in few enough bits."""
+    a, b = F.col("a.size"), F.col("b.size")
+    near_in_size = DENOMINATOR * F.least(a, b) >= NUMERATOR * F.greatest(a, b)
+    return near_in_size & ((DENOMINATOR + NUMERATOR) * _differing_bits() <= (DENOMINATOR - NUMERATOR) * (a + b))
 
 
 def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -142,7 +175,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     linked_nodes = members.select("node").distinct()
     chosen = rows.join(linked_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     contents = saved(
-        hashing.map_rows(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), _contents, "node long, shingles array<long>")
+        hashing.map_rows(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), _contents, CONTENTS)
         .dropDuplicates(["node"])
     )
     groups = _grouped(members, contents)
@@ -154,34 +187,54 @@ def similar_texts(documents: DataFrame) -> DataFrame:
 
 
 def _grouped(members: DataFrame, contents: DataFrame) -> DataFrame:
-    """``(node, component)`` over all verified links between nodes that share a part.
+    """``(node, component)`` over all links between nodes that share a part.
 
     Large groups of near copies are merged first: in each round every node is compared with one
     pivot per part, which needs as many pairs as nodes.  What is still apart after these rounds is
-    compared pair by pair, across components only, so no link between components is lost.
+    paired across components, so no link between components is lost.  Pairs whose bit sketches
+    differ too much are dropped inside that join.  Of the rest, the nearest pairs of each component
+    are verified first, as the links that they give make most other pairs needless.
     """
-    current = members.withColumn("component", F.col("node"))
     links, groups = None, members.select("node", F.col("node").alias("component")).limit(0)
-    for turn in range(PIVOT_ROUNDS + 1):
-        mixed = current.groupBy("part").agg(
-            F.min_by(F.struct("node", "component"), F.xxhash64("component", "node", F.lit(turn))).alias("pivot"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        )
-        current = saved(current.join(mixed.where("low < high").select("part", "pivot"), "part"))
-        if current.isEmpty():
-            break
-        apart = F.col("component") != F.col("pivot.component")
-        if turn < PIVOT_ROUNDS:
-            shared = current.where(apart).groupBy("node", F.col("pivot.node").alias("other")).agg(F.count("*").alias("n"))
-            pairs = shared.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
-        else:
-            others = current.select("part", F.col("node").alias("other"), F.col("component").alias("other_component"))
-            pairs = current.join(others, "part").where("component < other_component").select("node", "other")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = saved(_verified(pairs, contents))
-        current = current.select("part", "node", "component")
+
+    def merge(pairs: DataFrame) -> None:
+        nonlocal links, groups
+        found = saved(_verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), contents))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = connected_components(links)
-            current = current.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def with_component(rows: DataFrame, node: str, component: str) -> DataFrame:
+        names = groups.select(F.col("node").alias(node), F.col("component").alias(component))
+        return rows.join(names, node, "left").withColumn(component, F.coalesce(component, node))
+
+    current = members
+    for turn in range(PIVOT_ROUNDS + 1):
+        named = with_component(current, "node", "component")
+        pivot = F.min_by(F.struct("node", "component"), F.xxhash64("component", "node", F.lit(turn))).alias("pivot")
+        mixed = named.groupBy("part").agg(pivot, F.min("component").alias("low"), F.max("component").alias("high"))
+        named = saved(named.join(mixed.where("low < high").select("part", "pivot"), "part"))
+        current = named.select("part", "node")
+        if turn < PIVOT_ROUNDS:
+            apart = named.where(F.col("component") != F.col("pivot.component"))
+            shared = apart.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
+            merge(shared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+
+    sketches = contents.select("node", "level", F.size("shingles").alias("size"), "sketch", "finer")
+    parts_of = named.groupBy("node").agg(F.collect_set("part").alias("parts"))
+    rows = saved(named.select("part", "node", "component").join(sketches.join(parts_of, "node"), "node"))
+    same_part = (F.col("a.part") == F.col("b.part")) & (F.col("a.component") < F.col("b.component"))
+    once = F.array_min(F.array_intersect("a.parts", "b.parts")) == F.col("a.part")
+    pairs = rows.alias("a").join(rows.alias("b"), same_part & _may_be_similar() & once)
+    pairs = saved(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), _differing_bits().alias("differing")))
+    for nearest in (*NEAREST_PAIRS, None):
+        pairs = with_component(with_component(pairs, "a", "of_a"), "b", "of_b").where("of_a <> of_b")
+        if nearest is None:
+            merge(pairs)
+        else:
+            sides = pairs.select("a", "b", "differing", F.explode(F.array("of_a", "of_b")).alias("component"))
+            rank = F.row_number().over(Window.partitionBy("component").orderBy("differing", "a", "b"))
+            tested = saved(sides.withColumn("rank", rank).where(F.col("rank") <= nearest).select("a", "b").distinct())
+            merge(tested)
+            pairs = pairs.join(tested, ["a", "b"], "left_anti").select("a", "b", "differing")
     return groups

@@ -144,7 +144,7 @@ def attribute_drift(snapshot: DataFrame, master: DataFrame) -> DataFrame:
     """Attributes on which a customer's latest snapshot and the master disagree, as text.
 
     Two nulls agree; a null and a value disagree.  Portfolio codes are compared
-    trimmed and upper-cased; ages are written with one decimal.
+    trimmed and upper-cased; ages are compared in full and written with one decimal.
     """
     def text(c: str, side: str):
         col = F.col(f"{side}_{c}")
@@ -159,10 +159,11 @@ def attribute_drift(snapshot: DataFrame, master: DataFrame) -> DataFrame:
     m = master.select("id_cliente", *[F.col(c).alias(f"m_{c}") for c in attrs])
     both = s.join(m, "id_cliente")
     entries = F.array(*[
-        F.struct(F.lit(c).alias("atributo"), text(c, "s").alias("valor_instantanea"), text(c, "m").alias("valor_maestro"))
+        F.struct(
+            F.lit(c).alias("atributo"), text(c, "s").alias("valor_instantanea"), text(c, "m").alias("valor_maestro"),
+            (F.col(f"s_{c}").eqNullSafe(F.col(f"m_{c}")) if c == "edad" else text(c, "s").eqNullSafe(text(c, "m"))).alias("igual"),
+        )
         for c in attrs
     ])
-    long = both.select("id_cliente", "fecha_corte", F.explode(entries).alias("__e")).select(
-        "id_cliente", "__e.atributo", "fecha_corte", "__e.valor_instantanea", "__e.valor_maestro"
-    )
-    return long.where(~F.col("valor_instantanea").eqNullSafe(F.col("valor_maestro")))
+    long = both.select("id_cliente", "fecha_corte", F.explode(entries).alias("__e")).where("not __e.igual")
+    return long.select("id_cliente", "__e.atributo", "fecha_corte", "__e.valor_instantanea", "__e.valor_maestro")

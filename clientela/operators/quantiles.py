@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.numeric import null_if_nan
 from clientela.operators.joins import join_on
-from clientela.workspace import checkpointed
-
-# Largest split-point table sent to every task (bytes).
-BROADCAST_BYTES = 64 * 1024 * 1024
+from clientela.workspace import saved
 
 
 def exact_quantiles(
@@ -55,8 +52,8 @@ def exact_quantiles(
     width = 2 ** steps - 1
     grid = [i / (width + 1) for i in range(1, width + 1)]
     # At most `width` sorted split points per group, padded with +inf to exactly
-    # `width`, fixed by a checkpoint so that counting and sorting see the same intervals.
-    splits = checkpointed(
+    # `width`, written once so that counting and sorting see the same intervals.
+    splits = saved(
         base.groupBy(*by)
         .agg(F.array_distinct(F.percentile_approx("__v", grid, accuracy)).alias("__s"))
         .select(
@@ -64,13 +61,8 @@ def exact_quantiles(
             F.concat("__s", F.array_repeat(F.lit(float("inf")), F.lit(width) - F.size("__s"))).alias("__s"),
         )
     )
-    # The split table holds `width` doubles per group: broadcast it when it is measured to be
-    # small; otherwise join on the group keys and let adaptive execution split hot groups.
-    groups = splits.count()
-    small = groups * (width + len(by)) * 8 <= BROADCAST_BYTES
-    lookup = F.broadcast(splits) if small else splits
     # Binary search: __i ends as the number of split points below the value.
-    tagged = join_on(base, lookup, by).withColumn("__i", F.lit(0))
+    tagged = join_on(base, splits, by).withColumn("__i", F.lit(0))
     for step in (2 ** j for j in range(steps - 1, -1, -1)):
         probe = F.col("__i") + step
         tagged = tagged.withColumn(
@@ -106,9 +98,8 @@ def exact_quantiles(
     to_sort = located.where(F.col("__lo") < F.col("__hi")).select(*by, "__b", "__start", "__n", "__w")
     within = Window.partitionBy(*by, "__b").orderBy("__v")
     # At most two intervals per wanted quantile and group.
-    sort_lookup = F.broadcast(to_sort) if small else to_sort
     sorted_rows = (
-        join_on(tagged, sort_lookup, by + ["__b"])
+        join_on(tagged, to_sort, by + ["__b"])
         .withColumn("__r", F.col("__start") + F.row_number().over(within) - 1)
         .withColumn("__w", F.filter("__w", lambda w: w["r"] == F.col("__r")))
         .where(F.size("__w") > 0)

@@ -36,12 +36,12 @@ def ingest_folder(
 
     Each row is tagged with its file, sheet row, the cut (last day of the month
     ``YYYYMM`` in the file name) and the receipt time from the delivery log
-    (null for files missing from the log).
+    (null for files missing from the log).  The cut is null for a file name without a month.
     """
     rows = read_workbooks(spark, folder, workbook_schema(schema))
     month = F.regexp_extract("archivo", r"_(\d{6})", 1)
-    cut = F.last_day(F.to_date(month, "yyyyMM"))
+    cut = F.last_day(F.try_to_date(month, "yyyyMM"))
     receipts = delivery_log.select("archivo", "recibido_en")
-    loaded = rows.withColumn(CUT, cut).join(F.broadcast(receipts), "archivo", "left")
+    loaded = rows.withColumn(CUT, cut).join(receipts, "archivo", "left")
     table = loaded.select("archivo", "fila", CUT, "recibido_en", *WORKBOOK_COLUMNS)
     return write_table(spark, data_dir, "cartera_cargada", table, partition_by=[CUT])

@@ -226,9 +226,10 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wealth_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of wealth since the previous cut per cut and current age segment."""
-    e = enriched(spark, data_dir).where(F.col("totalpasta").isNotNull()).select(CUT, "id_cliente", "totalpasta", "segmento_edad")
-    pairs = pair_with_previous(e, "id_cliente", ["totalpasta", "segmento_edad"])
+    e = enriched(spark, data_dir).select(CUT, "id_cliente", "totalpasta", "segmento_edad")
     delta = F.col("totalpasta") - F.col("totalpasta_anterior")
+    # A cut without wealth values is still the previous cut of the next one, so nulls go last.
+    pairs = pair_with_previous(e, "id_cliente", ["totalpasta", "segmento_edad"]).where(delta.isNotNull())
     return pairs.groupBy(CUT, "segmento_edad").agg(
         F.count(F.lit(1)).alias("clientes"),
         F.sum(delta).alias("variacion_total"),

@@ -145,12 +145,16 @@ def validate_rows(rows: DataFrame, branches: DataFrame, portfolios: DataFrame) -
 
 
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of loaded rows breaking a value rule, with all their reasons; written as a table."""
+    """Quarantine of loaded rows breaking a value rule, with all their reasons; written as a table.
+
+    The other rows are passed on unchanged, as table ``filas_validas``.
+    """
     # Copies of a loaded row are identical and fail the same rules, so the rules run on the raw
     # rows and only the (few) failing rows are deduplicated: no shuffle of the whole table.
     rows = cartera(spark, data_dir)
-    _, failed = validate_rows(rows, catalogue(spark, data_dir, "oficinas"), catalogue(spark, data_dir, "tipos_cartera"))
+    passed, failed = validate_rows(rows, catalogue(spark, data_dir, "oficinas"), catalogue(spark, data_dir, "tipos_cartera"))
     failed = failed.dropDuplicates(["archivo", "fila"])
+    write_table(spark, data_dir, "filas_validas", passed)
     written = write_table(spark, data_dir, "filas_en_cuarentena", failed, partition_by=[CUT])
     return written.select("archivo", "fila", CUT, "id_cliente", "motivos")
 

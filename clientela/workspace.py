@@ -14,19 +14,21 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _log = logging.getLogger(__name__)
 _lock = threading.RLock()
-_written: dict[tuple[str, str, str], tuple[str, StructType]] = {}
+_written: dict[tuple[str, str, str, str], tuple[str, StructType]] = {}
 
 
 def workspace_root(spark: SparkSession) -> str:
     """The checkpoint directory of the session; an error when none is configured."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder outlasts the session; Spark names a new one inside it each time.
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         # Without a checkpoint directory, use the session's warehouse, which a
         # cluster configures on shared storage as well.
@@ -50,6 +52,26 @@ def table_location(spark: SparkSession, source: str, name: str) -> str:
     return f"{workspace_root(spark)}/clientela/{_source_tag(source)}/{name}"
 
 
+def source_state(spark: SparkSession, source: str) -> str:
+    """Names, sizes, file counts and modification times of the tables in folder ``source``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return "missing"
+    tables = []
+    for table in files.listStatus(path):
+        content = files.getContentSummary(table.getPath())
+        tables.append((table.getPath().getName(), table.getModificationTime(), content.getLength(), content.getFileCount()))
+    return hashlib.sha1(repr(sorted(tables)).encode()).hexdigest()
+
+
+def _write(spark: SparkSession, source: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> tuple[str, StructType]:
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_location(spark, source, name)}/{version}"
+    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(path)
+    return path, df.schema
+
+
 def write_table(
     spark: SparkSession,
     source: str,
@@ -57,18 +79,15 @@ def write_table(
     df: DataFrame,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as Parquet, replacing an older version, and return a reader of it.
+    """Write ``df`` as Parquet to a new version folder of table ``name`` and return a reader of it.
 
-    Columns keep their order and types when read back, partition columns included.
+    Readers of earlier versions stay valid.  Columns keep their order and types when read back,
+    partition columns included.
     """
-    path = table_location(spark, source, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    written = _write(spark, source, name, df, partition_by)
     with _lock:
-        _written[(spark.sparkContext.applicationId, source, name)] = (path, df.schema)
-    return read_back(spark, path, df.schema)
+        _written[(spark.sparkContext.applicationId, source, name, source_state(spark, source))] = written
+    return read_back(spark, *written)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -82,15 +101,15 @@ def materialized(
     build: Callable[[], DataFrame],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The table ``name`` derived from ``source``, built and written once per application.
+    """The table ``name`` derived from ``source``, built once per application and state of the source.
 
     Later calls in the same application read the written files instead of
-    recomputing the lineage.
+    recomputing the lineage, until a table of the source folder changes.
     """
-    key = (spark.sparkContext.applicationId, source, name)
+    key = (spark.sparkContext.applicationId, source, name, source_state(spark, source))
     with _lock:
         if key not in _written:
-            write_table(spark, source, name, build(), partition_by)
+            _written[key] = _write(spark, source, name, build(), partition_by)
         path, schema = _written[key]
     return read_back(spark, path, schema)
 

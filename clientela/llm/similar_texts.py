@@ -38,7 +38,7 @@ UNTOUCHED_PARTS = 16
 PIVOT_ROUNDS = 2
 #: How many of a component's nearest pairs are verified in the rounds before all that remain are.
 NEAREST_PAIRS = (1, 10)
-CONTENTS = "node long, level long, shingles array<long>, sketch array<long>, finer array<long>"
+CONTENTS = "node long, level long, shingles array<long>, sketch array<long>"
 #: Overlap of 80 % or more of the union, in whole numbers.
 NUMERATOR, DENOMINATOR = 80, 100
 
@@ -90,7 +90,10 @@ def parts(shingles: np.ndarray) -> np.ndarray:
 
 
 def _shingle_set(text: bytes) -> np.ndarray:
-    return np.unique(hashing.shingles(hashing.words(text)[0]))
+    found = np.sort(hashing.shingles(hashing.words(text)[0]))
+    new = np.ones(len(found), dtype=bool)
+    np.not_equal(found[1:], found[:-1], out=new[1:])
+    return found[new]
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -125,20 +128,29 @@ def bit_sketch(shingles: np.ndarray, level: int) -> np.ndarray:
 
 def _contents(batch: pa.RecordBatch) -> dict:
     sets = [_shingle_set(t) for t in batch["bytes"].to_pylist()]
-    levels = [max(6, len(s).bit_length() + 2) for s in sets]
+    levels = [max(6, len(s).bit_length() + 1) for s in sets]
     arrays = {
         "shingles": [s.astype(np.int64) for s in sets],
         "sketch": [bit_sketch(*x) for x in zip(sets, levels, strict=True)],
-        "finer": [bit_sketch(s, level + 1) for s, level in zip(sets, levels, strict=True)],
     }
     return {"node": [_node(s) for s in sets], "level": levels} | {k: pa.array(v, pa.list_(pa.int64())) for k, v in arrays.items()}
 
 
 def _differing_bits() -> Column:
-    """Number of bits in which nodes ``a`` and ``b`` differ, in sketches of the same size."""
-    of_a = F.when(F.col("a.level") < F.col("b.level"), F.col("a.finer")).otherwise(F.col("a.sketch"))
-    of_b = F.when(F.col("b.level") < F.col("a.level"), F.col("b.finer")).otherwise(F.col("b.sketch"))
-    return F.aggregate(F.zip_with(of_a, of_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    """Number of bits in which nodes ``a`` and ``b`` differ, for nodes whose levels are at most one apart.
+
+    The XOR of a sketch's halves is the sketch of the level below, so the larger one is folded.
+    """
+
+    def folded(one: str, other: str) -> Column:
+        sketch = F.col(f"{one}.sketch")
+        half = (F.size(sketch) / 2).cast("int")
+        halves = F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half)
+        fold = F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.col(f"{one}.level") > F.col(f"{other}.level"), fold).otherwise(sketch)
+
+    differing = F.zip_with(folded("a", "b"), folded("b", "a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda n, x: n + x)
 
 
 def _may_be_similar() -> Column:
@@ -149,8 +161,17 @@ def _may_be_similar() -> Column:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs of nodes whose shingle sets overlap by 80 % or more."""
-    left, right = (contents.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
+    """The pairs of nodes whose shingle sets overlap by 80 % or more.
+
+    Only the sets that some pair needs are moved.
+    """
+    pairs = saved(pairs)
+
+    def sets(side: str) -> DataFrame:
+        needed = pairs.select(F.col(side).alias("node")).distinct()
+        return contents.join(needed, "node", "left_semi").select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
+
+    left, right = sets("a"), sets("b")
     both = F.size(F.array_intersect("of_a", "of_b"))
     joined = pairs.join(left, "a").join(right, "b")
     return joined.where(DENOMINATOR * both >= NUMERATOR * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
@@ -175,7 +196,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     linked_nodes = members.select("node").distinct()
     chosen = rows.join(linked_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     contents = saved(
-        hashing.map_rows(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), _contents, CONTENTS)
+        hashing.map_rows(texts.join(chosen.select(F.col("doc_id").alias("id")).distinct(), F.expr("doc_id <=> id"), "left_semi"), _contents, CONTENTS)
         .dropDuplicates(["node"])
     )
     groups = _grouped(members, contents)
@@ -220,7 +241,7 @@ def _grouped(members: DataFrame, contents: DataFrame) -> DataFrame:
             shared = apart.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
             merge(shared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
-    sketches = contents.select("node", "level", F.size("shingles").alias("size"), "sketch", "finer")
+    sketches = contents.select("node", "level", F.size("shingles").alias("size"), "sketch")
     parts_of = named.groupBy("node").agg(F.collect_set("part").alias("parts"))
     rows = saved(named.select("part", "node", "component").join(sketches.join(parts_of, "node"), "node"))
     same_part = (F.col("a.part") == F.col("b.part")) & (F.col("a.component") < F.col("b.component"))

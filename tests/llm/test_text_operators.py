@@ -54,6 +54,13 @@ def test_similar_texts_with_repeated_rows_missing_ids_and_no_rows(spark):
     assert similar_texts.similar_texts(documents(spark, [])).count() == 0
 
 
+def test_similar_texts_link_near_copies_without_an_id(spark):
+    base = prose(1, 200)
+    near = " ".join([*base[:-1], "changed"])
+    rows = similar_texts.similar_texts(documents(spark, [(5, " ".join(base)), (None, near), (None, near), (8, "other words")])).collect()
+    assert sorted((r.doc_id or -1, r.component_id) for r in rows) == [(-1, 5), (-1, 5), (5, 5), (8, 8)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (500, 400), (3, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

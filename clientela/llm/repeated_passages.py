@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm import hashing
-from clientela.workspace import checkpointed
+from clientela.workspace import saved
 
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - hashing.SHINGLE_WORDS + 1
@@ -116,12 +116,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     kept = documents.drop("n_words", "n_repeated", "repeats_of")
     texts = documents.select("doc_id", hashing.utf8().alias("bytes"))
     schema = "value long, doc_id long, function int, left int, at int, right int"
-    windows = hashing.map_rows(texts.where("doc_id is not null"), _windows, schema)
-    first = F.first(F.struct("doc_id", "left", "at", "right")).over(Window.partitionBy("value").orderBy("doc_id", "at"))
+    windows = saved(hashing.map_rows(texts.where("doc_id is not null"), _windows, schema))
+    # A hash that very many documents share is reduced to its first window before the shuffle.
+    first = windows.groupBy("value").agg(F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.max("doc_id").alias("last"))
+    shared = first.where("first.doc_id <> last").drop("last")
     before = F.least(F.col("at") - F.col("left"), F.col("first.at") - F.col("first.left"))
     after = F.least(F.col("right") - F.col("at"), F.col("first.right") - F.col("first.at"))
     pairs = (
-        windows.withColumn("first", first).where("doc_id <> first.doc_id").where(before + after + 1 >= PASSAGE_SHINGLES)
+        windows.join(shared, "value").where("doc_id <> first.doc_id").where(before + after + 1 >= PASSAGE_SHINGLES)
         .groupBy("doc_id", F.col("first.doc_id").alias("first_doc"))
         .agg(
             F.count_distinct("function").alias("agreeing"),
@@ -129,7 +131,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         )
         .where(F.col("agreeing") >= AGREEING).drop("agreeing")
     )
-    pairs = checkpointed(pairs)
+    pairs = saved(pairs)
     sources = texts.withColumnRenamed("doc_id", "first_doc")
     regions = hashing.map_rows(pairs.join(sources, "first_doc"), _regions, "doc_id long, first_doc long, shingles array<long>")
     by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "shingles")).alias("regions"))

@@ -15,9 +15,9 @@ from clientela.operators.cleaning import (
 )
 from clientela.operators.joins import join_on
 from clientela.operators.quantiles import group_medians
-from clientela.workspace import checkpointed
+from clientela.workspace import checkpointed, saved
 from clientela.operators.features import age_segment, holder_flag, product_count
-from clientela.operators.tiers import attach_next_tier, tier_thresholds, wealth_tiers
+from clientela.operators.tiers import RANK_KEY, assign_tiers, attach_next_tier, tier_thresholds, wealth_tiers
 from clientela.schema import (
     DERIVED_COLUMNS,
     FIRST_MEDIAN_COLUMNS,
@@ -81,8 +81,9 @@ def enrich_with_tiers(
         holder_flag(count).alias("tiene_inversion"),
         age_segment("edad").alias("segmento_edad"),
     )
-    tiered = wealth_tiers(featured, by)
-    thresholds = tier_thresholds(tiered, by)
-    enriched = attach_next_tier(tiered, thresholds, by)
-    tiers = tiered.select(*by, "id_cliente", "totalpasta", "rango", "nivel_orden", "nivel_categoria")
+    # Only the ranking key is sorted; the wide rows find their tier by its last key and never move.
+    tiers = saved(wealth_tiers(drop_sentinel(consolidated, "antig", TENURE_SENTINEL).select(*by, "id_cliente", *RANK_KEY), by))
+    tiered = assign_tiers(featured, tiers, by)
+    enriched = attach_next_tier(tiered, tier_thresholds(tiers, by), by)
+    tiers = tiers.select(*by, "id_cliente", "totalpasta", "rango", "nivel_orden", "nivel_categoria")
     return enriched.select(*columns, *DERIVED_COLUMNS), sentinel_rows, tiers

@@ -12,9 +12,14 @@ from clientela.operators.ordering import global_rank
 from clientela.schema import TIER_LABELS
 
 
+# Customers are ranked by wealth; ties go by the row's place in the deliveries.
+RANK_KEY = ("totalpasta", "archivo", "fila")
+
+
 def tier_label(order_col) -> F.Column:
     col = F.col(order_col) if isinstance(order_col, str) else order_col
-    return F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), col)
+    # Spark takes an array item for never null when the items are, so a null order needs its own test.
+    return F.when(col.isNotNull(), F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), col))
 
 
 def wealth_tiers(
@@ -48,6 +53,23 @@ def wealth_tiers(
     return both.withColumn("nivel_categoria", tier_label("nivel_orden"))
 
 
+def assign_tiers(
+    df: DataFrame, ranked: DataFrame, by: Sequence[str] = ("fecha_corte",), key: Sequence[str] = RANK_KEY
+) -> DataFrame:
+    """Add ``nivel_orden`` and ``nivel_categoria`` to every row of ``df``, as ``ranked`` has them.
+
+    ``ranked`` is the result of ``wealth_tiers`` over the same rows.  Each group's tiers are told by
+    the greatest ``key`` in them: at most five values a group, which are broadcast.
+    """
+    by, value, key = list(by), key[0], F.struct(*key)
+    last = ranked.where("nivel_orden is not null").groupBy(*by, "nivel_orden").agg(F.max(key).alias("last"))
+    ladder = last.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("nivel_orden", "last"))).alias("__ladder"))
+    reached = F.filter("__ladder", lambda step: step["last"] >= key)
+    order = F.when(F.col(value).isNotNull(), F.try_element_at(reached, F.lit(1))["nivel_orden"])
+    tiered = join_on(df, F.broadcast(ladder), by, "left").withColumn("nivel_orden", order).drop("__ladder")
+    return tiered.withColumn("nivel_categoria", tier_label("nivel_orden"))
+
+
 def tier_thresholds(tiered: DataFrame, by: Sequence[str] = ("fecha_corte",), value: str = "totalpasta") -> DataFrame:
     """Per group and tier present: rows, minimum value, and the next higher tier present with its minimum."""
     by = list(by)

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-TABLES = ["cartera", "entregas", "novedades", "oficinas", "productos", "tipos_cartera", "customer"]
+TABLES = ["cartera", "cartera_previa", "entregas", "novedades", "oficinas", "productos", "tipos_cartera", "customer"]
 
 
 def data_root() -> str:

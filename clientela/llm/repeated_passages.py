@@ -42,28 +42,29 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]
 
 
 def _windows(batch: pa.RecordBatch) -> dict:
+    """Windows of each text; the function's number stands in the last bits of the smallest hash."""
     doc_id, rows, values = [], [], []
     for doc, text in zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), strict=True):
         shingles = hashing.shingles(hashing.words(text)[0])
         for function in range(FUNCTIONS if len(shingles) >= PASSAGE_SHINGLES else 0):
             hashes = hashing.mix(shingles + np.uint64(function + 1))
             found = compact_windows(hashes, PASSAGE_SHINGLES)
-            rows += [(function, *window) for window in found]
-            values.append(hashes[[at for _, at, _ in found]])
+            rows += found
+            values.append(hashes[[at for _, at, _ in found]] // np.uint64(FUNCTIONS) * np.uint64(FUNCTIONS) + np.uint64(function))
             doc_id += [doc] * len(found)
-    table = np.array(rows, dtype=np.int32).reshape(-1, 4)
-    columns = dict(zip(("function", "left", "at", "right"), table.T, strict=True))
+    table = np.array(rows, dtype=np.int32).reshape(-1, 3)
+    columns = dict(zip(("left", "at", "right"), table.T, strict=True))
     return columns | {"doc_id": pa.array(doc_id, pa.int64()), "value": np.concatenate([*values, np.empty(0, np.uint64)]).astype(np.int64)}
 
 
 def _regions(batch: pa.RecordBatch) -> dict:
-    """The shingles of each wanted part of an earlier document."""
-    out, last, shingles = [], None, None
+    """The wanted part of each earlier document, as text."""
+    out, last, starts, ends = [], None, None, None
     for text, left, right in zip(*(batch[c].to_pylist() for c in ("bytes", "left", "right")), strict=True):
         if text is not last and text != last:
-            last, shingles = text, hashing.shingles(hashing.words(text)[0]).astype(np.int64)
-        out.append(shingles[left : right + 1])
-    return {"doc_id": batch["doc_id"], "first_doc": batch["first_doc"], "shingles": pa.array(out, pa.list_(pa.int64()))}
+            last, (_, starts, ends) = text, hashing.words(text)
+        out.append(text[starts[left] : ends[right + hashing.SHINGLE_WORDS - 1]])
+    return {"doc_id": batch["doc_id"], "first_doc": batch["first_doc"], "part": pa.array(out, pa.binary())}
 
 
 def similar_spans(shingles: np.ndarray, region: np.ndarray) -> list[tuple[int, int]]:
@@ -89,10 +90,10 @@ def similar_spans(shingles: np.ndarray, region: np.ndarray) -> list[tuple[int, i
 def _cut(text: bytes, regions: list[dict]) -> tuple[str, int, int, list[int]]:
     """The text without its repeated passages, its words, those cut, and the documents they repeat."""
     words, starts, ends = hashing.words(text)
-    shingles = hashing.shingles(words).astype(np.int64)
+    shingles = hashing.shingles(words)
     repeated, documents = np.zeros(len(words) + 2, dtype=np.int8), set()
     for region in regions:
-        for first, last in similar_spans(shingles, np.array(region["shingles"], dtype=np.int64)):
+        for first, last in similar_spans(shingles, hashing.shingles(hashing.words(region["part"])[0])):
             repeated[1 + first : 1 + last + hashing.SHINGLE_WORDS] = 1
             documents.add(region["first_doc"])
     edges = np.flatnonzero(np.diff(repeated))
@@ -114,37 +115,40 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     that ``documents`` has under the added names are replaced.
     """
     kept = documents.drop("n_words", "n_repeated", "repeats_of")
-    texts = documents.select("doc_id", hashing.utf8().alias("bytes"))
-    schema = "value long, doc_id long, function int, left int, at int, right int"
-    windows = saved(hashing.map_rows(texts.where("doc_id is not null"), _windows, schema))
+    named = kept.where("doc_id is not null")
+    schema = "value long, doc_id long, left int, at int, right int"
+    windows = saved(hashing.map_rows(named.select("doc_id", hashing.utf8().alias("bytes")), _windows, schema))
     # A hash that very many documents share is reduced to its first window before the shuffle.
-    first = windows.groupBy("value").agg(F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.max("doc_id").alias("last"))
-    shared = first.where("first.doc_id <> last").drop("last")
+    first = windows.groupBy("value").agg(F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.count("*").alias("n"))
+    shared = first.where("n > 1").drop("n")
     before = F.least(F.col("at") - F.col("left"), F.col("first.at") - F.col("first.left"))
     after = F.least(F.col("right") - F.col("at"), F.col("first.right") - F.col("first.at"))
     pairs = (
         windows.join(shared, "value").where("doc_id <> first.doc_id").where(before + after + 1 >= PASSAGE_SHINGLES)
         .groupBy("doc_id", F.col("first.doc_id").alias("first_doc"))
         .agg(
-            F.count_distinct("function").alias("agreeing"),
+            F.count_distinct(F.pmod("value", F.lit(FUNCTIONS))).alias("agreeing"),
             F.min(F.col("first.at") - before).alias("left"), F.max(F.col("first.at") + after).alias("right"),
         )
         .where(F.col("agreeing") >= AGREEING).drop("agreeing")
     )
     pairs = saved(pairs)
-    sources = texts.withColumnRenamed("doc_id", "first_doc")
-    regions = hashing.map_rows(pairs.join(sources, "first_doc"), _regions, "doc_id long, first_doc long, shingles array<long>")
-    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "shingles")).alias("regions"))
+    # Both joins deal the same rows by doc_id, so Spark can shuffle the texts once for the two.
+    sources = pairs.alias("pair").join(named.alias("source"), F.col("pair.first_doc") == F.col("source.doc_id"))
+    sources = sources.select("pair.*", hashing.utf8("source.text").alias("bytes"))
+    regions = hashing.map_rows(sources, _regions, "doc_id long, first_doc long, part binary")
+    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "part")).alias("_regions"))
 
     names = [c for c in kept.columns if c != "text"]
-    joined = kept.join(by_document, "doc_id", "left").withColumn("text", F.col("text").cast("binary"))
+    joined = named.join(by_document, "doc_id", "left").unionByName(kept.where("doc_id is null"), allowMissingColumns=True)
+    joined = joined.withColumn("text", F.col("text").cast("binary"))
     added = ["text", "n_words", "n_repeated", "repeats_of"]
     types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
 
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, found in zip(batch["text"].to_pylist(), batch["regions"].to_pylist(), strict=True):
+            for text, found in zip(batch["text"].to_pylist(), batch["_regions"].to_pylist(), strict=True):
                 rest, *counts = _cut(text or b"", found or [])
                 rows.append((None if text is None else rest, *counts))
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
@@ -152,4 +156,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     types_of = {f.name: f.dataType.simpleString() for f in kept.schema}
     out = ", ".join([f"`{c}` {types_of[c]}" for c in names] + ["text string, n_words long, n_repeated long, repeats_of array<long>"])
-    return joined.select(*names, "text", "regions").mapInArrow(cut, out).select(*kept.columns, *added[1:])
+    return joined.select(*names, "text", "_regions").mapInArrow(cut, out).select(*kept.columns, *added[1:])

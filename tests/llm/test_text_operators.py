@@ -15,7 +15,7 @@ from clientela.llm.components import connected_components
 from clientela.llm.repeated_passages import compact_windows, remove_repeated_passages
 from clientela.sources.tables import load_table
 
-DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, key string, node long"
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, key string, node long, regions string"
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -26,7 +26,7 @@ def prose(seed: int, n: int) -> list[str]:
 
 def documents(spark, texts):
     """Rows with extra columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, None, "s", None, "x", 1) for i, t in texts], DOCUMENT)
+    return spark.createDataFrame([(i, t, None, "s", None, "x", 1, "y") for i, t in texts], DOCUMENT)
 
 
 @pytest.fixture(scope="module")
@@ -103,10 +103,12 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert words(rows[2].text) == own[1] and rows[2].n_repeated == 70 and rows[2].repeats_of == [1]
     assert words(rows[3].text) == own[2] and rows[5].text == "" and rows[6].text is None and rows[7].text == ""
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+    unnamed = remove_repeated_passages(documents(spark, [(1, texts[1]), (None, texts[1]), (None, None)])).collect()
+    assert sorted((r.text or "", r.n_repeated, r.regions) for r in unnamed) == [("", 0, "y"), (texts[1], 0, "y"), (texts[1], 0, "y")]
 
 
 def test_mix_comes_near_its_targets(spark):
-    rows = [(i, " ".join(["w"] * (i % 37)), None, source, None, "x", 1) for source, n in (("b", 3000), ("a", 500), (None, 40), ("é", 900)) for i in range(n)]
+    rows = [(i, " ".join(["w"] * (i % 37)), None, source, None, "x", 1, "y") for source, n in (("b", 3000), ("a", 500), (None, 40), ("é", 900)) for i in range(n)]
     docs = spark.createDataFrame(rows, DOCUMENT)
     sizes = mixing.measured(docs)
     mixed = mixing.mix_sources(sizes, mixing.mixing_plan(sizes)).collect()

@@ -68,25 +68,43 @@ def _regions(batch: pa.RecordBatch) -> dict:
 
 
 def similar_spans(shingles: np.ndarray, region: np.ndarray) -> list[tuple[int, int]]:
-    """First and last shingle of every passage of a text that is similar to a part of ``region``."""
-    at = np.flatnonzero(np.isin(shingles, region))
-    found = []
-    # One changed word takes five shingles away, so places up to that far apart belong together.
-    for part in np.split(at, np.flatnonzero(np.diff(at) > hashing.SHINGLE_WORDS + 1) + 1):
-        if len(part) < PASSAGE_SHINGLES * SIMILARITY or part[-1] - part[0] + 1 < PASSAGE_SHINGLES:
-            continue
-        own = np.unique(shingles[part[0] : part[-1] + 1])
-        ends = np.flatnonzero(np.isin(region, shingles[[part[0], part[-1]]]))
-        other = np.unique(region[ends[0] : ends[-1] + 1])
-        both = len(np.intersect1d(own, other, assume_unique=True))
-        if both >= SIMILARITY * (len(own) + len(other) - both):
-            found.append((int(part[0]), int(part[-1])))
-        else:
-            runs = np.split(part, np.flatnonzero(np.diff(part) > 1) + 1)
-            found += [(int(run[0]), int(run[-1])) for run in runs if len(run) >= PASSAGE_SHINGLES]
+    """First and last shingle of every passage of a text that is similar to a part of ``region``.
+
+    A passage begins and ends with shared shingles.  It may bridge changed words, however many stand
+    together, as long as the whole of it stays similar; the longest such passages are found.
+    """
+    values, places = np.unique(region, return_index=True)
+    at = np.flatnonzero(np.isin(shingles, values))
+    if len(at) < PASSAGE_SHINGLES * SIMILARITY:
+        return []
+    cuts = np.flatnonzero(np.diff(at) > 1) + 1
+    opens, closes = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(at)]]) - 1
+    first, last = at[opens], at[closes]
+    # The middle of a run tells how far it is shifted; its ends may be phrases that the region has elsewhere too.
+    middle = at[(opens + closes) // 2]
+    shift = places[np.searchsorted(values, shingles[middle])] - middle
+    found, done = [], -1
+    for i in range(len(first)):
+        own = last[i:] - first[i] + 1
+        other = own + shift[i:] - shift[i]
+        both = closes[i:] - opens[i] + 1
+        alike = (other > 0) & (both >= SIMILARITY * (own + other - both))
+        alike[0] = True
+        for j in i + np.flatnonzero(alike & (own >= PASSAGE_SHINGLES) & (last[i:] > done))[::-1]:
+            if j == i or _similar(shingles[first[i] : last[j] + 1], region[max(0, first[i] + shift[i]) : last[j] + shift[j] + 1]):
+                found.append((int(first[i]), int(last[j])))
+                done = last[j]
+                break
     return found
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the sets of shingles are similar."""
+    a, b = np.unique(a), np.unique(b)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both >= SIMILARITY * (len(a) + len(b) - both)
+
+
 def _cut(text: bytes, regions: list[dict]) -> tuple[str, int, int, list[int]]:
     """The text without its repeated passages, its words, those cut, and the documents they repeat."""
     words, starts, ends = hashing.words(text)

@@ -10,9 +10,9 @@ import pytest
 from brute import benchmark_hits, components, shingles, words
 from pyspark.sql import functions as F
 
-from clientela.llm import chat, contamination, lm_score, main_text, merkle, mixing, quality, similar_texts, toxicity
+from clientela.llm import chat, contamination, hashing, lm_score, main_text, merkle, mixing, quality, similar_texts, toxicity
 from clientela.llm.components import connected_components
-from clientela.llm.repeated_passages import compact_windows, remove_repeated_passages
+from clientela.llm.repeated_passages import compact_windows, remove_repeated_passages, similar_spans
 from clientela.sources.tables import load_table
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, key string, node long, regions string"
@@ -107,6 +107,21 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert sorted((r.text or "", r.n_repeated, r.regions) for r in unnamed) == [("", 0, "y"), (texts[1], 0, "y"), (texts[1], 0, "y")]
 
 
+def test_similar_spans_bridge_neighbouring_changed_words():
+    hashed = lambda found: hashing.shingles(hashing.words(" ".join(found).encode())[0])
+    for size, places in ((60, [29]), (98, [48]), (300, [50, 100, 150, 200, 250])):
+        passage = prose(61, size)
+        changed = list(passage)
+        for place in places:
+            changed[place : place + 2] = ["other%d" % place, "words"]
+        text = prose(62, 80) + changed + prose(63, 80)
+        assert similar_spans(hashed(text), hashed(prose(64, 30) + passage)) == [(80, 80 + size - 5)]
+    # Two short pieces far apart are no passage, two long ones are two.
+    for size, expected in ((40, []), (60, [(0, 55), (160, 215)])):
+        a, b = prose(65, size), prose(66, size)
+        assert similar_spans(hashed(a + prose(67, 100) + b), hashed(a + b)) == expected
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(["w"] * (i % 37)), None, source, None, "x", 1, "y") for source, n in (("b", 3000), ("a", 500), (None, 40), ("é", 900)) for i in range(n)]
     docs = spark.createDataFrame(rows, DOCUMENT)

@@ -9,7 +9,10 @@ Where enough functions agree on two documents, the places where both windows can
 compared shingle by shingle.
 
 Every document is compared with the first one, by ``doc_id``, that has the same smallest hash, so a
-passage in a million documents makes a million pairs.
+passage in a million documents makes a million pairs.  That first document may have only a phrase of
+the passage.  So windows that no repeated passage explains are compared again, with the first
+document that also has the same words around the smallest hash: the same run of fifty words, or the
+same shingles at both ends of such a run.  An exact run is always found this way.
 """
 
 from __future__ import annotations
@@ -57,6 +60,40 @@ def _windows(batch: pa.RecordBatch) -> dict:
     return columns | {"doc_id": pa.array(doc_id, pa.int64()), "value": np.concatenate([*values, np.empty(0, np.uint64)]).astype(np.int64)}
 
 
+def _contexts(batch: pa.RecordBatch, whole: bool) -> dict:
+    """Keys of what stands around the smallest hash of each window.
+
+    A passage around it reaches half its length to one side at least, and these shingles are the first
+    keys.  The ``whole`` ones are all runs of a passage's length, and the ends of such runs and of
+    those one word longer, which a changed or added word inside leaves as they are.
+    """
+    length = PASSAGE_SHINGLES - 1
+    if whole:
+        before = np.concatenate([np.arange(length + 1), np.arange(length + 2)])
+        after = np.concatenate([np.full(length + 1, length), np.full(length + 2, length + 1)]) - before
+    else:
+        before, after = np.array([0, length // 2]), np.array([length - length // 2, 0])
+    keys, rows, doc_id = [], [], []
+    for doc, text, windows in zip(*(batch[c].to_pylist() for c in ("doc_id", "bytes", "windows")), strict=True):
+        shingles = hashing.shingles(hashing.words(text)[0])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(shingles), dtype=np.uint64)])
+        for window in windows:
+            at, left, right = window["at"], window["left"], window["right"]
+            fits = (at - before >= left) & (at + after <= right)
+            first, last = at - before[fits], at + after[fits]
+            found = [hashing.mix(shingles[first] * np.uint64(3) + shingles[last] * np.uint64(5) + shingles[at])]
+            if whole:
+                run = last - first == length
+                found.append(hashing.mix(sums[last[run] + 1] - sums[first[run]]))
+            keys += found
+            n = sum(map(len, found))
+            rows.append(np.repeat([[at, left, right, window["open"]]], n, axis=0))
+            doc_id.append(np.full(n, doc, dtype=np.int64))
+    table = np.concatenate([np.empty((0, 4), np.int64), *rows]).astype(np.int32)
+    columns = dict(zip(("at", "left", "right"), table.T[:3], strict=True)) | {"open": table[:, 3] > 0}
+    return columns | {"value": np.concatenate([np.empty(0, np.uint64), *keys]).astype(np.int64), "doc_id": np.concatenate([np.empty(0, np.int64), *doc_id])}
+
+
 def _regions(batch: pa.RecordBatch) -> dict:
     """The wanted part of each earlier document, as text."""
     out, last, starts, ends = [], None, None, None
@@ -105,15 +142,24 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return both >= SIMILARITY * (len(a) + len(b) - both)
 
 
-def _cut(text: bytes, regions: list[dict]) -> tuple[str, int, int, list[int]]:
+def _spans(batch: pa.RecordBatch) -> dict:
+    """The repeated passages of each text, by their first and last shingle."""
+    out = []
+    for doc, text, regions in zip(*(batch[c].to_pylist() for c in ("doc_id", "bytes", "regions")), strict=True):
+        shingles = hashing.shingles(hashing.words(text)[0])
+        for region in regions:
+            found = similar_spans(shingles, hashing.shingles(hashing.words(region["part"])[0]))
+            out += [(doc, region["first_doc"], *span) for span in found]
+    types = {"doc_id": pa.int64(), "first_doc": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+    return {name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(types.items())}
+
+
+def _cut(text: bytes, spans: list[dict]) -> tuple[str, int, int, list[int]]:
     """The text without its repeated passages, its words, those cut, and the documents they repeat."""
     words, starts, ends = hashing.words(text)
-    shingles = hashing.shingles(words)
-    repeated, documents = np.zeros(len(words) + 2, dtype=np.int8), set()
-    for region in regions:
-        for first, last in similar_spans(shingles, hashing.shingles(hashing.words(region["part"])[0])):
-            repeated[1 + first : 1 + last + hashing.SHINGLE_WORDS] = 1
-            documents.add(region["first_doc"])
+    repeated = np.zeros(len(words) + 2, dtype=np.int8)
+    for span in spans:
+        repeated[1 + span["first"] : 1 + span["last"] + hashing.SHINGLE_WORDS] = 1
     edges = np.flatnonzero(np.diff(repeated))
     kept, at = [], 0
     for first, end in zip(edges[::2], edges[1::2], strict=True):
@@ -121,41 +167,78 @@ def _cut(text: bytes, regions: list[dict]) -> tuple[str, int, int, list[int]]:
         at = ends[end - 1]
     kept.append(text[at:])
     rest = text if len(kept) == 1 else b"\n".join(piece.strip() for piece in kept if piece.strip())
-    return rest.decode("utf-8", "replace"), len(words), int(repeated.sum()), sorted(documents)
-
+    return rest.decode("utf-8", "replace"), len(words), int(repeated.sum()), sorted({span["first_doc"] for span in spans})
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated passages cut from ``text``, and what was cut.
 
-    Adds ``n_words``, ``n_repeated`` and ``repeats_of``, the ids of earlier documents.  The first
-    document with a passage keeps it.  A text without repeats stays as it is, null too.  Rows of one
-    ``doc_id`` are never compared with each other, and rows without one are left alone.  Columns
-    that ``documents`` has under the added names are replaced.
-    """
-    kept = documents.drop("n_words", "n_repeated", "repeats_of")
-    named = kept.where("doc_id is not null")
-    schema = "value long, doc_id long, left int, at int, right int"
-    windows = saved(hashing.map_rows(named.select("doc_id", hashing.utf8().alias("bytes")), _windows, schema))
+def _shared(windows: DataFrame) -> DataFrame:
+    """Windows whose ``value`` an ``open`` one of a later document has, with the first document's window as ``first``."""
     # A hash that very many documents share is reduced to its first window before the shuffle.
-    first = windows.groupBy("value").agg(F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.count("*").alias("n"))
-    shared = first.where("n > 1").drop("n")
+    first = windows.groupBy("value").agg(
+        F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("to")
+    )
+    # Saved, so that Spark can split the join where many windows have one hash.
+    return windows.join(saved(first.where("first.doc_id < to").drop("to")), "value")
+
+
+def _pairs(shared: DataFrame, agreeing: int) -> DataFrame:
+    """Documents to compare with a first document, and the part of it that can hold a passage."""
     before = F.least(F.col("at") - F.col("left"), F.col("first.at") - F.col("first.left"))
     after = F.least(F.col("right") - F.col("at"), F.col("first.right") - F.col("first.at"))
-    pairs = (
-        windows.join(shared, "value").where("doc_id <> first.doc_id").where(before + after + 1 >= PASSAGE_SHINGLES)
+    return (
+        shared.where("open and doc_id <> first.doc_id").where(before + after + 1 >= PASSAGE_SHINGLES)
         .groupBy("doc_id", F.col("first.doc_id").alias("first_doc"))
         .agg(
             F.count_distinct(F.pmod("value", F.lit(FUNCTIONS))).alias("agreeing"),
             F.min(F.col("first.at") - before).alias("left"), F.max(F.col("first.at") + after).alias("right"),
         )
-        .where(F.col("agreeing") >= AGREEING).drop("agreeing")
+        .where(F.col("agreeing") >= agreeing).drop("agreeing")
     )
-    pairs = saved(pairs)
+
+
+def _repeats(named: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id, first_doc, first, last`` of every repeated passage between the ``pairs``."""
     # Both joins deal the same rows by doc_id, so Spark can shuffle the texts once for the two.
-    sources = pairs.alias("pair").join(named.alias("source"), F.col("pair.first_doc") == F.col("source.doc_id"))
+    sources = saved(pairs).alias("pair").join(named.alias("source"), F.col("pair.first_doc") == F.col("source.doc_id"))
     sources = sources.select("pair.*", hashing.utf8("source.text").alias("bytes"))
     regions = hashing.map_rows(sources, _regions, "doc_id long, first_doc long, part binary")
-    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "part")).alias("_regions"))
+    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "part")).alias("regions"))
+    texts = named.select("doc_id", hashing.utf8().alias("bytes")).join(by_document, "doc_id")
+    return saved(hashing.map_rows(texts, _spans, "doc_id long, first_doc long, first int, last int"))
+
+
+def _unexplained(named: DataFrame, shared: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``shared`` windows outside the passages found so far, by the words around their smallest hash."""
+    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    inside = F.exists("spans", lambda span: F.col("at").between(span["first"], span["last"]))
+    later = shared.where("doc_id <> first.doc_id").join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
+    later = saved(later.select("value", "doc_id", "at"))
+    left = shared.drop("open", "first").join(saved(later.select("value").distinct()), "value", "left_semi")
+    left = left.join(later.withColumn("open", F.lit(True)), ["value", "doc_id", "at"], "left").fillna(False, "open")
+    texts = named.select("doc_id", hashing.utf8().alias("bytes"))
+    for whole in (False, True):
+        by_document = left.groupBy("doc_id").agg(F.collect_set(F.struct("at", "left", "right", "open")).alias("windows"))
+        schema = "value long, doc_id long, left int, at int, right int, open boolean"
+        keyed = saved(hashing.map_rows(texts.join(by_document, "doc_id"), lambda batch, whole=whole: _contexts(batch, whole), schema))
+        left = _shared(keyed)
+    return left
+
+
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated passages cut from ``text``, and what was cut.
+
+    Adds ``n_words``, ``n_repeated`` and ``repeats_of``, the ids of earlier documents.  The first
+    document with a passage keeps it.  A text without repeats stays as it is, null too.  Rows of one
+    ``doc_id`` are never compared with each other, and rows without one are left alone.  Columns
+    that ``documents`` has under the added names are replaced.
+    """
+    kept = documents.drop("n_words", "n_repeated", "repeats_of")
+    named = kept.where("doc_id is not null")
+    schema = "value long, doc_id long, left int, at int, right int"
+    windows = saved(hashing.map_rows(named.select("doc_id", hashing.utf8().alias("bytes")), _windows, schema))
+    shared = saved(_shared(windows.withColumn("open", F.lit(True))))
+    repeats = _repeats(named, _pairs(shared, AGREEING))
+    repeats = repeats.unionByName(_repeats(named, _pairs(_unexplained(named, shared, repeats), 1)))
+    by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "first", "last")).alias("_spans"))
 
     names = [c for c in kept.columns if c != "text"]
     joined = named.join(by_document, "doc_id", "left").unionByName(kept.where("doc_id is null"), allowMissingColumns=True)
@@ -166,7 +249,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, found in zip(batch["text"].to_pylist(), batch["_regions"].to_pylist(), strict=True):
+            for text, found in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist(), strict=True):
                 rest, *counts = _cut(text or b"", found or [])
                 rows.append((None if text is None else rest, *counts))
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
@@ -174,4 +257,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     types_of = {f.name: f.dataType.simpleString() for f in kept.schema}
     out = ", ".join([f"`{c}` {types_of[c]}" for c in names] + ["text string, n_words long, n_repeated long, repeats_of array<long>"])
-    return joined.select(*names, "text", "_regions").mapInArrow(cut, out).select(*kept.columns, *added[1:])
+    return joined.select(*names, "text", "_spans").mapInArrow(cut, out).select(*kept.columns, *added[1:])

@@ -107,6 +107,19 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert sorted((r.text or "", r.n_repeated, r.regions) for r in unnamed) == [("", 0, "y"), (texts[1], 0, "y"), (texts[1], 0, "y")]
 
 
+def test_repeated_passages_behind_documents_with_a_phrase_of_them(spark):
+    texts, expected = {}, {}
+    for k in range(12):
+        passage, own = prose(200 + k, 60), [prose(300 + 10 * k + i, 70) for i in range(5)]
+        changed = passage[:52] + ["other"] + passage[53:]
+        # The first two have forty words of the passage each, too few to be a repeat.
+        for i, part in enumerate((passage[:40], passage[20:], passage, passage, changed)):
+            texts[10 * k + i] = " ".join(own[i][:35] + part + own[i][35:])
+            expected[10 * k + i] = own[i] if i > 2 else words(texts[10 * k + i])
+    rows = remove_repeated_passages(documents(spark, texts.items())).collect()
+    assert {r.doc_id: words(r.text) for r in rows} == expected
+
+
 def test_similar_spans_bridge_neighbouring_changed_words():
     hashed = lambda found: hashing.shingles(hashing.words(" ".join(found).encode())[0])
     for size, places in ((60, [29]), (98, [48]), (300, [50, 100, 150, 200, 250])):

@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over their blocks.
 
 Markup is stripped into one line of text per block.  Lines of menus, headers, footers, adverts,
-notices, forms and comments count as empty, and so do lines outside an article where the page marks
-one.  The lengths are summed over a sliding window of lines.  The text surges where the sum rises
-above a threshold and dives where it falls back to nothing, and what lies between is the main text.
+notices, forms and comments count as empty.  The lengths are summed over a sliding window of lines.
+The text surges where the sum rises above a threshold and dives where it falls back to nothing, and
+what lies between is the main text.  Article tags only give weight: where they hold most of the text,
+their lines count more than others, and where they do not, they are cards beside the story and count less.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from clientela.llm.hashing import map_rows
 
 WINDOW_LINES = 3
-#: Characters in a window at which the main text begins, on pages that mark no article.
+#: Characters in a window at which the main text begins.
 SURGE_CHARS = 120
+#: How much a line counts within articles and outside, where articles hold most of the text and where not.
+WEIGHTS = {True: (8, 0.25), False: (0.25, 1)}
 
 RAW = "script style noscript template textarea svg math iframe object select title".split()
 ASIDE = "nav header footer aside form dialog menu button head figcaption".split()
@@ -88,16 +91,24 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
 def main_text(page: str) -> str:
     """The main text's blocks, joined by empty lines; empty if the page has none."""
     found = lines(page)
-    marked = any(inside and not aside for _, aside, inside in found)
-    lengths = [0 if aside or (marked and not inside) else len(text) for text, aside, inside in found]
-    surge = 1 if marked else min(SURGE_CHARS, max((sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))), default=1))
-    kept, inside = [], False
-    for i, (text, _, _) in enumerate(found):
-        ahead, behind = sum(lengths[i : i + WINDOW_LINES]), sum(lengths[max(0, i - WINDOW_LINES + 1) : i + 1])
-        inside = ahead >= max(1, surge) or (inside and behind > 0)
-        if inside and lengths[i]:
-            kept.append(text)
-    return "\n\n".join(kept)
+    sizes = [0 if aside else len(text) for text, aside, _ in found]
+    held = sum(size for size, (_, _, article) in zip(sizes, found, strict=True) if article)
+    within, outside = WEIGHTS[2 * held >= sum(sizes) > 0]
+    # A window does not reach across the border of an article: the other side counts as empty.
+    sides = [
+        [size * weight if article == side else 0 for size, (_, _, article) in zip(sizes, found, strict=True)]
+        for side, weight in ((True, within), (False, outside))
+    ]
+    ahead = [[sum(side[i : i + WINDOW_LINES]) for i in range(len(found))] for side in sides]
+    surge = min(SURGE_CHARS, max(map(max, ahead), default=0)) if found else 0
+    kept = set()
+    for side, sums in zip(sides, ahead, strict=True):
+        inside = False
+        for i, size in enumerate(side):
+            inside = sums[i] >= surge > 0 or (inside and sum(side[max(0, i - WINDOW_LINES + 1) : i + 1]) > 0)
+            if inside and size:
+                kept.add(i)
+    return "\n\n".join(found[i][0] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

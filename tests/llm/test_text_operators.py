@@ -191,6 +191,13 @@ def test_main_text_keeps_the_article_and_nothing_else():
     assert main_text.main_text("") == "" and main_text.main_text("<nav>x</nav>") == "" and main_text.main_text("<p") == ""
 
 
+def test_main_text_finds_a_story_beside_an_article_card():
+    story = ["Word " * 50 + "one", "Word " * 60 + "two", "End"]
+    card = "<article><h3>Ten tips</h3><p>Read how to do it</p></article>"
+    page = "<div>" + "".join(f"<p>{p}</p>" for p in story) + f"</div>{card}"
+    assert main_text.main_text(page) == main_text.main_text(card + page) == "\n\n".join(story)
+
+
 def test_automaton_accepts_words_one_edit_away():
     matcher = toxicity.Automaton(["idiot", "clown", "bad"])
     near = {m[-1] for m in matcher.matches("an idi0t, a clwn; the idiotic")}

@@ -1,94 +1,94 @@
 """Language-model scoring by cross-entropy difference between a target and a background model.
 
-Two word n-gram models share one vocabulary: the hashes of words and word pairs, dealt into fixed
-tables.  One model counts the target texts and the other the background.  Each token's loss under
-both models is taken, and the mean difference over a document says how much more it reads like the
-target than like the background.  Every task adds up its own counts before they are shuffled, and
-the finished tables have a fixed size, so they can be broadcast whatever the corpus.
+Two word n-gram models share one vocabulary, the 64-bit hashes of all words.  One model counts the
+target texts and the other the background.  Each token's loss under both models is taken, and the
+mean difference over a document says how much more it reads like the target than like the background.
+
+Words and word pairs are counted exactly, in a table that grows with the corpus and is joined to the
+distinct word pairs of every document.  Every task adds up its own counts before they are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm import hashing
+from clientela.workspace import saved
 
-#: Slots for word pairs and for words; each model takes 4 bytes a slot.
-PAIR_BITS, WORD_BITS = 20, 18
-BLOCK = 1 << 14
 PAIR_WEIGHT = 0.6
-
-
-def slots(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every word and of every pair of it with the word before; a text begins after hash 0."""
-    words = hashing.words(text)[0]
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]]) if len(words) else words
-    pairs = hashing.mix(before * np.uint64(3) + words)
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-@dataclass
-class Model:
-    """Counts of words and of word pairs by slot."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray, counted: bool) -> np.ndarray:
-        """Negative log probability of every token: its pair's share interpolated with the word's.
-
-        If the model has ``counted`` the text itself, the text's own counts are taken off first.
-        """
-        total, of_words, of_pairs = self.words.sum(), self.words[words], self.pairs[pairs]
-        if counted:
-            total, of_words, of_pairs = total - len(words), of_words - _own(words), of_pairs - _own(pairs)
-        single = (of_words + 1) / (total + len(self.words))
-        before = np.concatenate([[total], of_words[:-1]])[: len(words)]
-        return -np.log(PAIR_WEIGHT * np.minimum(1, of_pairs / (before + 1)) + (1 - PAIR_WEIGHT) * single)
-
-
-def _own(found: np.ndarray) -> np.ndarray:
-    """For each slot, how often the text itself has it."""
-    _, at, times = np.unique(found, return_inverse=True, return_counts=True)
-    return times[at]
-
-
-def count_model(texts: DataFrame) -> Model:
-    """Count the words and word pairs of all ``texts(text)``."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            for text in batch["bytes"].to_pylist():
-                words, pairs = slots(text)
-                np.add.at(total, words, 1)
-                np.add.at(total, pairs + (1 << WORD_BITS), 1)
-        blocks = total.astype(np.float32).reshape(-1, BLOCK)
-        filled = np.flatnonzero(blocks.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(filled, pa.int32()), pa.array([blocks[i].tobytes() for i in filled], pa.binary())], names=["block", "counts"]
-        )
-
-    def add(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[int, np.ndarray] = {}
-        for frame in blocks:
-            for block, counts in zip(frame["block"], frame["counts"], strict=True):
-                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.float32).astype(float)
-        yield pd.DataFrame({"block": list(totals), "counts": [t.tobytes() for t in totals.values()]})
-
-    partial = texts.select(hashing.utf8().alias("bytes")).mapInArrow(count, "block int, counts binary")
-    total = np.zeros(size)
-    for block, counts in partial.repartition("block").mapInPandas(add, "block int, counts binary").collect():
-        total[block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(counts)
-    return Model(total[: 1 << WORD_BITS], total[1 << WORD_BITS :])
+MODELS = ("target", "background")
+
+
+def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, and the first place and number of every distinct pair; a text begins after hash 0."""
+    before = np.concatenate([np.zeros(1, np.uint64), words])[: len(words)]
+    _, first, times = np.unique(hashing.mix(before * np.uint64(3) + words), return_index=True, return_counts=True)
+    return before, first, times
+
+
+def _counted(batch: pa.RecordBatch) -> dict:
+    """Distinct word pairs of each text."""
+    out = [np.empty((3, 0), np.int64)]
+    for text in batch["bytes"].to_pylist():
+        words = hashing.words(text)[0]
+        before, first, times = _pairs(words)
+        out.append(np.stack([before[first].astype(np.int64), words[first].astype(np.int64), times]))
+    return dict(zip(("before", "word", "times"), np.concatenate(out, axis=1), strict=True))
+
+
+def _own(batch: pa.RecordBatch) -> dict:
+    """Distinct word pairs of each document, with the document's own counts of both words; an empty one has a row too."""
+    names = ("row", "n_tokens", "before", "word", "times", "own_before", "own_word")
+    out, doc_id = [np.empty((len(names), 0), np.int64)], []
+    for row, doc, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "bytes")), strict=True):
+        words = hashing.words(text)[0]
+        n = len(words)
+        if n:
+            before, first, times = _pairs(words)
+            _, at, counts = np.unique(words, return_inverse=True, return_counts=True)
+            of_word = counts[at]
+            of_before = np.concatenate([[n], of_word[:-1]])
+            columns = (before[first].astype(np.int64), words[first].astype(np.int64), times, of_before[first], of_word[first])
+        else:
+            columns = (np.zeros(1, np.int64),) * 5
+        size = len(columns[0])
+        out.append(np.stack([np.full(size, row), np.full(size, n), *columns]))
+        doc_id += [doc] * size
+    return dict(zip(names, np.concatenate(out, axis=1), strict=True)) | {"doc_id": pa.array(doc_id, pa.int64())}
+
+
+def count_models(target: DataFrame, background: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Counts of every word pair and of its words in both models, and the totals.
+
+    The table has ``before, word`` and for each model its counts of the pair, of ``word`` and of
+    ``before``.  The totals are the tokens of each model and the size of the ``vocabulary``.
+    """
+    counted = [
+        hashing.map_rows(texts.select(hashing.utf8().alias("bytes")), _counted, "before long, word long, times long")
+        .select("before", "word", *((F.col("times") if m == model else F.lit(0).cast("long")).alias(m) for m in MODELS))
+        for model, texts in zip(MODELS, (target, background), strict=True)
+    ]
+    pairs = saved(counted[0].unionByName(counted[1]).groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS)))
+    words = saved(pairs.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in MODELS)))
+    totals = words.agg(*(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in MODELS), F.count("*").alias("vocabulary")).first().asDict()
+    # The beginning of a text counts like a word that stands before every token.
+    of_before = words.select(F.col("word").alias("before"), *(F.col(f"{m}_word").alias(f"{m}_before") for m in MODELS))
+    table = pairs.join(words, "word").join(of_before, "before", "left").fillna({f"{m}_before": totals[m] for m in MODELS})
+    return saved(table), totals
+
+
+def _loss(model: str, totals: dict[str, int], counted: bool) -> Column:
+    """Negative log probability of a token: its pair's share interpolated with the word's.
+
+    If the model has ``counted`` the document itself, the document's own counts are taken off first.
+    """
+    own = (lambda name: F.col(name)) if counted else (lambda name: F.lit(0))
+    single = (F.col(f"{model}_word") - own("own_word") + 1) / (F.lit(totals[model] + totals["vocabulary"]) - own("n_tokens"))
+    pair = (F.col(model) - own("times")) / (F.col(f"{model}_before") - own("own_before") + 1)
+    return -F.log(PAIR_WEIGHT * F.least(F.lit(1.0), pair) + (1 - PAIR_WEIGHT) * single)
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
@@ -99,24 +99,14 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, background
     contains the documents, so each is scored by what the others say.  Null and
     empty texts have no tokens and null losses.
     """
-    spark = documents.sparkSession
-    models = spark.sparkContext.broadcast((count_model(target), count_model(background)))
-
-    def score(batch: pa.RecordBatch) -> dict:
-        rows = []
-        for text in batch["bytes"].to_pylist():
-            found = slots(text)
-            losses = [
-                float(model.losses(*found, counted).mean()) if len(found[0]) else None
-                for model, counted in zip(models.value, (False, True), strict=True)
-            ]
-            rows.append((len(found[0]), *losses))
-        n, target_loss, background_loss = zip(*rows, strict=True) if rows else ((), (), ())
-        return {
-            "doc_id": batch["doc_id"], "n_tokens": pa.array(n, pa.int64()),
-            "target_loss": pa.array(target_loss, pa.float64()), "background_loss": pa.array(background_loss, pa.float64()),
-        }
-
-    schema = "doc_id long, n_tokens long, target_loss double, background_loss double"
-    scored = hashing.map_rows(documents.select("doc_id", hashing.utf8().alias("bytes")), score, schema)
+    table, totals = count_models(target, background)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", hashing.utf8().alias("bytes"))
+    schema = "row long, doc_id long, n_tokens long, before long, word long, times long, own_before long, own_word long"
+    # Saved, so that a repeated task cannot number the rows anew, and Spark can split the join at frequent pairs.
+    own = saved(hashing.map_rows(rows, _own, schema))
+    losses = [
+        F.try_divide(F.sum(F.col("times") * _loss(m, totals, m == "background")), F.first("n_tokens")).alias(f"{m}_loss") for m in MODELS
+    ]
+    scored = own.join(table, ["before", "word"], "left").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_tokens").alias("n_tokens"), *losses)
+    scored = scored.select("doc_id", "n_tokens", *(F.when(F.col("n_tokens") > 0, F.col(f"{m}_loss")).alias(f"{m}_loss") for m in MODELS))
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

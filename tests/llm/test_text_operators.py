@@ -231,3 +231,16 @@ def test_cross_entropy_prefers_texts_like_the_target(spark):
     found = {r.doc_id: r for r in lm_score.cross_entropy_difference(docs, target, docs).collect()}
     assert max(found[i].difference for i in range(1, 40, 2)) < min(found[i].difference for i in range(0, 40, 2))
     assert found[98].n_tokens == found[99].n_tokens == 0 and found[98].difference is None
+
+
+def test_cross_entropy_counts_every_pair_exactly(spark):
+    # More distinct pairs than a table of a million slots could tell apart.
+    filler = [" ".join(f"{k}w{i}" for i in range(60_000)) for k in range(25)]
+    background = documents(spark, [*enumerate(filler), (100, "a b a"), (101, "a b c")])
+    docs = background.where("doc_id >= 100")
+    found = {r.doc_id: r for r in lm_score.cross_entropy_difference(docs, documents(spark, [(1, "a b")]), background).collect()}
+    total, vocabulary = 25 * 60_000 + 6, 25 * 60_000 + 3
+    loss = lambda pair, before, word, n: -np.log(0.6 * min(1, pair / (before + 1)) + 0.4 * (word + 1) / (n + vocabulary))
+    others = total - 3
+    assert found[100].target_loss == pytest.approx((loss(1, 2, 1, 2) + loss(1, 1, 1, 2) + loss(0, 1, 1, 2)) / 3)
+    assert found[100].background_loss == pytest.approx((loss(1, others, 1, others) + loss(1, 1, 1, others) + loss(0, 1, 1, others)) / 3)

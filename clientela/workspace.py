@@ -137,11 +137,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, **options: str) -> DataFrame:
     """``df`` written once as Parquet to a new folder of the workspace, and a reader of it.
 
-    Unlike a checkpoint, the reader knows the table's size, so Spark can choose its join by it.
+    ``options`` go to the Parquet writer, such as ``compression``.  Unlike a checkpoint, the reader
+    knows the table's size, so Spark can choose its join by it.
     """
     path = f"{workspace_root(df.sparkSession)}/clientela/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return read_back(df.sparkSession, path, df.schema)

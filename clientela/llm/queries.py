@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.llm import contamination, lm_score, main_text, mixing, quality, repeated_passages, similar_texts, toxicity
+from clientela.llm import contamination, lm_score, main_text, mixing, packing, quality, repeated_passages, similar_texts, toxicity
 from clientela.sources.tables import load_table
 
 
@@ -73,3 +75,10 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(load_table(spark, data_dir, "documents"), tokenizer_file)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

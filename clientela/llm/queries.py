@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.llm import contamination, lm_score, main_text, mixing, packing, quality, repeated_passages, similar_texts, toxicity
+from clientela.llm import (
+    contamination, lexical_search, lm_score, main_text, mixing, packing, quality, repeated_passages, similar_texts, toxicity,
+)
 from clientela.sources.tables import load_table
 
 
@@ -82,3 +84,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(load_table(spark, data_dir, "documents"), tokenizer_file)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = load_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return lexical_search.search(load_table(spark, data_dir, "documents"), items).withColumnRenamed("query_id", "item_id")

@@ -19,15 +19,20 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@pytest.fixture(scope="module")
-def plain(tokenizer_file):
+def whole(path: str):
+    """Encodes texts by the tokenizer itself."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def plain(tokenizer_file):
+    return whole(tokenizer_file)
+
+
 def test_encoder_equals_the_tokenizer(tokenizer_file, plain):
     encode = Encoder(open(tokenizer_file, encoding="utf-8").read())
     chosen = random.Random(3)
@@ -35,6 +40,9 @@ def test_encoder_equals_the_tokenizer(tokenizer_file, plain):
     odd += ["".join(chosen.choice("ab1' \n\t .é\x1c") for _ in range(40)) for _ in range(3000)]
     for text in odd:
         assert np.frombuffer(encode(text), "<u4").tolist() == plain(text), text
+    # Another kind of tokenizer, which drops white space.
+    other = os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json")
+    assert np.frombuffer(Encoder(open(other, encoding="utf-8").read())("A  word, another"), "<u4").tolist() == whole(other)("A  word, another")
 
 
 def rows(chosen: random.Random) -> list[tuple[int | None, str | None]]:

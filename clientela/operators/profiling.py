@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from clientela.functions.numeric import null_if_nan, round_half_even
 from clientela.operators.joins import join_on
-from clientela.operators.quantiles import group_quantiles
+from clientela.operators.quantiles import exact_quantiles, split_points
 
 
 def stack_columns(df: DataFrame, by: Sequence[str], columns: Sequence[str], value_type: str = "double") -> DataFrame:
@@ -46,14 +46,12 @@ def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFr
     """
     by = list(by)
     long = stack_columns(df, by, columns).withColumn("valor", null_if_nan("valor"))
-    basic = long.groupBy(*by, "columna", "orden").agg(
-        F.count("valor").alias("n"),
-        F.avg("valor").alias("media"),
-        F.stddev_samp("valor").alias("desviacion"),
-        F.min("valor").alias("minimo"),
-        F.max("valor").alias("maximo"),
+    # The first of three scans; the quantiles take one to count and one to sort the few values around them.
+    basic = split_points(
+        long, [*by, "columna", "orden"], F.col("valor"),
+        n=F.count("valor"), media=F.avg("valor"), desviacion=F.stddev_samp("valor"), minimo=F.min("valor"), maximo=F.max("valor"),
     )
-    quartiles = group_quantiles(df, by, columns, [0.25, 0.5, 0.75])
+    quartiles = exact_quantiles(long, [*by, "columna"], "valor", [0.25, 0.5, 0.75], splits=basic)
     wide = quartiles.groupBy(*by, "columna").agg(
         *[
             F.max(F.when(F.col("q") == q, F.col("valor"))).alias(name)

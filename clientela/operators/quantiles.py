@@ -22,6 +22,30 @@ from clientela.operators.joins import join_on
 from clientela.workspace import saved
 
 
+def _search_steps(buckets: int) -> int:
+    return max(1, (buckets - 1).bit_length())
+
+
+def split_points(
+    df: DataFrame, by: Sequence[str], value: Column, buckets: int = 256, accuracy: int = 4000, **also: Column
+) -> DataFrame:
+    """Per group, up to ``buckets - 1`` ascending values that split it into equal parts, as ``__s``.
+
+    They come from one mergeable quantile sketch per group of about ``accuracy`` values.  The
+    aggregates of ``also`` are computed in the same scan.  The table is written once, so that all
+    readers see the same points.  A group without values has points too, all infinite.
+    """
+    width = 2 ** _search_steps(buckets) - 1
+    grid = F.array(*(F.lit(i / (width + 1)) for i in range(1, width + 1)))
+    rows = df.groupBy(*by).agg(
+        F.count(value).alias("__n"), F.kll_sketch_agg_double(value, F.lit(accuracy)).alias("__k"), *(c.alias(name) for name, c in also.items())
+    )
+    points = F.when(F.col("__n") > 0, F.array_distinct(F.kll_sketch_get_quantile_double("__k", grid))).otherwise(F.array().cast("array<double>"))
+    # Padded to the full width for the binary search.
+    padded = F.concat("__s", F.array_repeat(F.lit(float("inf")), F.lit(width) - F.size("__s")))
+    return saved(rows.select(*by, points.alias("__s"), *also).withColumn("__s", padded))
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -29,6 +53,7 @@ def exact_quantiles(
     probs: Sequence[float],
     buckets: int = 256,
     accuracy: int = 4000,
+    splits: DataFrame | None = None,
 ) -> DataFrame:
     """Rows ``(*by, q, <value>)``: the exact ``q`` quantile of ``value`` in each group.
 
@@ -36,6 +61,7 @@ def exact_quantiles(
     intervals between consecutive split points hold at most about
     ``n / buckets + 2 n / accuracy`` rows, and a value repeated many times
     becomes a split point of its own whose rows need no sort at all.
+    ``splits`` takes the group's ``split_points`` where a caller has them already.
     """
     by = list(by)
     if not by:
@@ -48,21 +74,11 @@ def exact_quantiles(
     base = df.select(*by, null_if_nan(F.col(value).cast("double")).alias("__v")).where(
         F.col("__v").isNotNull()
     )
-    steps = max(1, (buckets - 1).bit_length())
-    width = 2 ** steps - 1
-    grid = [i / (width + 1) for i in range(1, width + 1)]
-    # At most `width` sorted split points per group, padded with +inf to exactly
-    # `width`, written once so that counting and sorting see the same intervals.
-    splits = saved(
-        base.groupBy(*by)
-        .agg(F.array_distinct(F.percentile_approx("__v", grid, accuracy)).alias("__s"))
-        .select(
-            *by,
-            F.concat("__s", F.array_repeat(F.lit(float("inf")), F.lit(width) - F.size("__s"))).alias("__s"),
-        )
-    )
+    steps = _search_steps(buckets)
+    if splits is None:
+        splits = split_points(base, by, F.col("__v"), buckets, accuracy)
     # Binary search: __i ends as the number of split points below the value.
-    tagged = join_on(base, splits, by).withColumn("__i", F.lit(0))
+    tagged = join_on(base, splits.select(*by, "__s"), by).withColumn("__i", F.lit(0))
     for step in (2 ** j for j in range(steps - 1, -1, -1)):
         probe = F.col("__i") + step
         tagged = tagged.withColumn(

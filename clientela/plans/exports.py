@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from clientela.plans.base import CUT, enriched
 from clientela.schema import WORKBOOK_COLUMNS
 from clientela.sources.workbooks import export_workbooks, read_workbooks
-from clientela.workspace import local_path, table_location, write_table
+from clientela.workspace import table_location, write_table
 
 
 def export_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def export_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     A new export replaces the previous one as a whole; a cut larger than a
     sheet continues in further files.
     """
-    folder = local_path(table_location(spark, data_dir, "exportacion_xlsx"))
+    folder = table_location(spark, data_dir, "exportacion_xlsx")
     manifest = export_workbooks(enriched(spark, data_dir), folder, CUT, ["id_cliente"])
     return manifest.select(CUT, "archivo", "filas")
 

@@ -1,149 +1,147 @@
-"""Delivered workbooks (.xlsx): decoding and encoding inside Spark tasks.
+"""Folders of workbooks (.xlsx) as a Spark data source.
 
-Spark has no spreadsheet source, so a folder of workbooks is listed with the
-``binaryFile`` source and each file is decoded by a task (a workbook cannot be
-split, so parallelism is one task per file).  Cells come out as text and Spark
-casts them to the target schema, so typing stays in the JVM.  Writing goes the
-other way: rows are numbered per output file with a distributed rank, and each
-file is encoded by one task.
-
-Only the parts of the format that plain data needs are handled: shared and
-inline strings, numbers, booleans and omitted cells; styles are ignored.
+Reading gives one task per file, as a workbook cannot be split, but a task decodes its sheet in
+chunks and only the wanted columns.  Cells come out as text and Spark casts them, so typing stays in
+the JVM.  Writing streams each task's rows into workbooks of a new run folder, and the commit makes
+that run the current one as a whole.  Files are opened through Arrow's file systems: shared folders,
+HDFS and object stores.
 """
 
 from __future__ import annotations
 
 import io
-import os
-import re
+import json
 import uuid
-import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from xml.etree import ElementTree as ET
-from xml.sax.saxutils import escape
+from dataclasses import dataclass
+from itertools import chain, groupby, islice
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from clientela.operators.ordering import global_rank
-from clientela.workspace import checkpointed
+from clientela.sources.xlsx import SHEET_ROWS, sheet_rows, write_sheets
+from clientela.workspace import local_path
 
-# Rows a sheet can hold, its header row included.
-SHEET_ROWS = 1_048_576
 MAX_DATA_ROWS = SHEET_ROWS - 1
+ROWS_AT_ONCE = 5_000
+_LATEST = "_LATEST"
+_MANIFEST = "manifest.json"
+
+
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(local_path(path))
+
+
+def _replace(path: str, content: bytes) -> None:
+    """Write a small file so that readers see either the old or the new content."""
+    files, path = _opened(path)
+    passing = f"{path}.{uuid.uuid4().hex}.tmp"
+    with files.open_output_stream(passing) as out:
+        out.write(content)
+    files.move(passing, path)
+
+
+@dataclass
+class _Workbook(InputPartition):
+    path: str
+    name: str
+
+
+class _WorkbookReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: T.StructType) -> None:
+        self.folder, self.first_only = options["path"], options.get("firstonly") == "true"
+        self.columns = schema.fieldNames()
+
+    def partitions(self) -> Sequence[InputPartition]:
+        files, folder = _opened(self.folder)
+        found = [f for f in files.get_file_info(fs.FileSelector(folder)) if f.is_file and f.base_name.endswith(".xlsx")]
+        if not found:
+            raise FileNotFoundError(f"no .xlsx workbook in {self.folder}")
+        found.sort(key=lambda f: f.base_name)
+        return [_Workbook(f"{self.folder.rstrip('/')}/{f.base_name}", f.base_name) for f in found[: 1 if self.first_only else None]]
+
+    def read(self, partition: _Workbook) -> Iterator[pa.RecordBatch]:
+        files, path = _opened(partition.path)
+        with files.open_input_file(path) as file:
+            rows = sheet_rows(file, self.columns[2:])
+            while some := list(islice(rows, ROWS_AT_ONCE)):
+                cells = zip(*(values for _, values in some))
+                columns = [pa.array([partition.name] * len(some)), pa.array([number for number, _ in some], pa.int64()), *(pa.array(c, pa.string()) for c in cells)]
+                yield pa.RecordBatch.from_arrays(columns, names=self.columns)
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    files: list[dict]
+
+
+class _WorkbookWriter(DataSourceArrowWriter):
+    """Writes the rows of a task in order, with a new workbook for each value of ``group`` and each full sheet."""
+
+    def __init__(self, options: dict[str, str], schema: T.StructType) -> None:
+        self.folder, self.run = options["path"].rstrip("/"), options["run"]
+        self.group, self.max_rows = options["group"], int(options["maxrows"])
+        self.columns = schema.fieldNames()
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
+        task, key = TaskContext.get(), self.columns.index(self.group)
+        files, folder = _opened(f"{self.folder}/{self.run}")
+        files.create_dir(folder)
+        written: list[dict] = []
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for value, own in groupby(rows, key=lambda row: row[key]):
+            while (first := next(own, None)) is not None:
+                name = f"{self.group}={value}-part{task.partitionId():05d}-{len(written):05d}.xlsx"
+                body = enumerate(chain([first], islice(own, self.max_rows - 1)), 2)
+                # The name is final only once the file is whole, and a repeated task takes the same one.
+                passing = f"{folder}/{name}.{task.taskAttemptId()}.tmp"
+                with files.open_output_stream(passing) as out:
+                    n = write_sheets(out, [("Hoja1", self.columns, body)])
+                files.move(passing, f"{folder}/{name}")
+                written.append({self.group: None if value is None else str(value), "archivo": name, "filas": n})
+        return _Written(written)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        files, folder = _opened(f"{self.folder}/{self.run}")
+        files.create_dir(folder)
+        lines = (json.dumps(file) + "\n" for message in messages if message for file in message.files)
+        _replace(f"{self.folder}/{self.run}/{_MANIFEST}", "".join(lines).encode())
+        _replace(f"{self.folder}/{_LATEST}", self.run.encode())
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Nothing to undo: the run never became the current one."""
+
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("workbooks")`` and ``df.write.format("workbooks")``, once registered.
+
+    To read, pass a schema of the file name (string), the sheet row (long) and the wanted columns as
+    strings.  ``firstOnly`` reads the first file by name only.  ``export_workbooks`` sets the writer's options.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _WorkbookReader(self.options, schema)
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _column_letters(index: int) -> str:
-    letters = ""
-    index += 1
-    while index:
-        index, rem = divmod(index - 1, 26)
-        letters = chr(65 + rem) + letters
-    return letters
-
-
-def _first_sheet_path(zf: zipfile.ZipFile) -> str:
-    workbook = ET.fromstring(zf.read("xl/workbook.xml"))
-    first = workbook.find("m:sheets/m:sheet", _NS)
-    if first is None:
-        raise ValueError("workbook without sheets")
-    rel_id = first.get(f"{{{_NS['r']}}}id")
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("pr:Relationship", _NS):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target")
-            target = target.lstrip("/")
-            return target if target.startswith("xl/") else "xl/" + target
-    raise ValueError("first sheet not found")
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    try:
-        data = zf.read("xl/sharedStrings.xml")
-    except KeyError:
-        return []
-    root = ET.fromstring(data)
-    out = []
-    for si in root.findall("m:si", _NS):
-        out.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    return out
-
-
-def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield ``(sheet row number, {column index: cell text})`` for every row of the first sheet."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    strings = _shared_strings(zf)
-    sheet = zf.open(_first_sheet_path(zf))
-    m = f"{{{_NS['m']}}}"
-    for _, elem in ET.iterparse(sheet, events=("end",)):
-        if elem.tag != m + "row":
-            continue
-        number = int(elem.get("r"))
-        cells: dict[int, str] = {}
-        for pos, c in enumerate(elem.findall(m + "c")):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t")
-            if kind == "inlineStr":
-                node = c.find(m + "is")
-                text = "".join(t.text or "" for t in node.iter(m + "t")) if node is not None else None
-            else:
-                v = c.find(m + "v")
-                text = v.text if v is not None else None
-                if text is not None and kind == "s":
-                    text = strings[int(text)]
-                elif text is not None and kind == "b":
-                    text = "true" if text == "1" else "false"
-            if text is not None:
-                cells[col] = text
-        elem.clear()
-        yield number, cells
-
-
-def _decoder(columns: Sequence[str], file_col: str, row_col: str):
-    def decode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path.rstrip("/").split("/")[-1]
-                header: dict[int, str] | None = None
-                out = {c: [] for c in columns}
-                rows: list[int] = []
-                for number, cells in decode_first_sheet(content):
-                    if header is None:
-                        header = {i: t for i, t in cells.items()}
-                        position = {t: i for i, t in header.items()}
-                        continue
-                    if not cells:
-                        continue
-                    rows.append(number)
-                    for c in columns:
-                        idx = position.get(c)
-                        out[c].append(cells.get(idx) if idx is not None else None)
-                if not rows:
-                    continue
-                frame = pd.DataFrame({
-                    file_col: pd.Series([name] * len(rows), dtype=object),
-                    row_col: pd.Series(rows, dtype="int64"),
-                    **{c: pd.Series(out[c], dtype=object) for c in columns},
-                })
-                yield frame
-    return decode
+    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return _WorkbookWriter(self.options, schema)
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text cell in the field's type; null where it can't be read as one."""
+    cell = F.col(field.name)
+    if isinstance(field.dataType, T.IntegralType):
+        # Spreadsheet programs may write whole numbers as 3.0 or 3E10; the direct cast keeps all digits of others.
+        cell = F.coalesce(cell.try_cast(field.dataType), cell.try_cast("double").try_cast(field.dataType))
+    return cell.try_cast(field.dataType).alias(field.name)
 
 
 def read_workbooks(
@@ -156,62 +154,18 @@ def read_workbooks(
 ) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` file in ``folder``, typed by ``schema``.
 
-    The first sheet row is the header; data rows are tagged with ``file_col``
-    (file name) and ``row_col`` (sheet row number), and rows whose cells are
-    all empty are skipped.  Text cells are kept exactly; empty cells are null.
-    Raises ``FileNotFoundError`` when the folder holds no workbook.  With
-    ``first_only``, only the first file in path order is read.
+    The first sheet row is the header; data rows are tagged with ``file_col`` (file name) and
+    ``row_col`` (sheet row number), and rows whose cells are all empty are skipped.  Text cells are
+    kept exactly; empty cells are null.  Raises ``FileNotFoundError`` when the folder holds no
+    workbook.  With ``first_only``, only the first file by name is read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    first = files.select("path").orderBy("path").limit(1).collect()
-    if not first:
+    files, path = _opened(folder)
+    if not any(f.is_file and f.base_name.endswith(".xlsx") for f in files.get_file_info(fs.FileSelector(path))):
         raise FileNotFoundError(f"no .xlsx workbook in {folder}")
-    if first_only:
-        files = files.where(F.col("path") == first[0]["path"])
-    columns = [f.name for f in schema.fields]
-    text_schema = T.StructType(
-        [T.StructField(file_col, T.StringType()), T.StructField(row_col, T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in columns]
-    )
-    # A workbook is a zip archive and cannot be split: each file is decoded whole by one task.
-    decoded = files.select("path", "content").mapInPandas(_decoder(columns, file_col, row_col), text_schema)
-
-    def typed(field: T.StructField):
-        col = F.col(field.name)
-        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            return col.try_cast("double").cast(field.dataType).alias(field.name)
-        if isinstance(field.dataType, T.StringType):
-            return col
-        return col.try_cast(field.dataType).alias(field.name)
-
-    return decoded.select(file_col, row_col, *[typed(f) for f in schema.fields])
-
-
-def _cell(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and value != value):
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, int):
-        return f'<c r="{ref}"><v>{value}</v></c>'
-    if isinstance(value, float):
-        return f'<c r="{ref}"><v>{value!r}</v></c>'
-    text = escape(str(value)).replace("\r", "&#13;")
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-
-
-def _sheet_xml(header: Sequence[str], rows: Iterable[tuple[int, Sequence]]) -> str:
-    letters = [_column_letters(i) for i in range(len(header))]
-    parts = [
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
-        f'<worksheet xmlns="{_NS["m"]}"><sheetData>',
-        '<row r="1">' + "".join(_cell(f"{letters[i]}1", h) for i, h in enumerate(header)) + "</row>",
-    ]
-    for number, values in rows:
-        cells = "".join(_cell(f"{letters[i]}{number}", v) for i, v in enumerate(values))
-        parts.append(f'<row r="{number}">{cells}</row>')
-    parts.append("</sheetData></worksheet>")
-    return "".join(parts)
+    spark.dataSource.register(WorkbookSource)
+    text = T.StructType([T.StructField(file_col, T.StringType()), T.StructField(row_col, T.LongType()), *(T.StructField(c, T.StringType()) for c in schema.fieldNames())])
+    rows = spark.read.format("workbooks").schema(text).option("firstOnly", str(first_only).lower()).load(folder)
+    return rows.select(file_col, row_col, *map(_typed, schema.fields))
 
 
 def encode_workbook(
@@ -219,78 +173,10 @@ def encode_workbook(
     rows: Iterable[tuple[int, Sequence]],
     extra_sheets: Sequence[tuple[str, Sequence[str], Iterable[tuple[int, Sequence]]]] = (),
 ) -> bytes:
-    """An .xlsx file whose first sheet has ``header`` in row 1 and ``rows`` as ``(sheet row, values)``.
-
-    ``extra_sheets`` adds further sheets as ``(name, header, rows)``.
-    """
-    sheets = [("Hoja1", header, rows), *extra_sheets]
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(len(sheets))
-        )
-        zf.writestr(
-            "[Content_Types].xml",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            '<Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-            f"{overrides}</Types>",
-        )
-        zf.writestr(
-            "_rels/.rels",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<Relationships xmlns="{_NS["pr"]}"><Relationship Id="rId1" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
-            'Target="xl/workbook.xml"/></Relationships>',
-        )
-        entries = "".join(
-            f'<sheet name="{escape(name)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, (name, _, _) in enumerate(sheets)
-        )
-        zf.writestr(
-            "xl/workbook.xml",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<workbook xmlns="{_NS["m"]}" xmlns:r="{_NS["r"]}"><sheets>{entries}</sheets></workbook>',
-        )
-        rels = "".join(
-            f'<Relationship Id="rId{i + 1}" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-            f'Target="worksheets/sheet{i + 1}.xml"/>'
-            for i in range(len(sheets))
-        )
-        zf.writestr(
-            "xl/_rels/workbook.xml.rels",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_NS["pr"]}">{rels}</Relationships>',
-        )
-        for i, (_, head, body) in enumerate(sheets):
-            zf.writestr(f"xl/worksheets/sheet{i + 1}.xml", _sheet_xml(head, body))
-    return buf.getvalue()
-
-
-def write_file_atomically(path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` through a temporary name, so a retried task never leaves a partial file."""
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-
-
-def _python_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if v != v else v
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, pd.Timestamp):
-        return v.isoformat(sep=" ")
-    if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
-    return v
+    """A small .xlsx file whose first sheet has ``header`` in row 1 and ``rows`` as ``(sheet row, values)``."""
+    file = io.BytesIO()
+    write_sheets(file, [("Hoja1", header, rows), *extra_sheets])
+    return file.getvalue()
 
 
 def export_workbooks(
@@ -302,44 +188,26 @@ def export_workbooks(
 ) -> DataFrame:
     """Write ``df`` as workbooks, one set of files per value of ``group``; return the manifest.
 
-    Every export goes to a new run folder under ``folder`` and ``folder/_LATEST``
-    is switched to it at the end, so an export replaces the previous one as a
-    whole and readers never see a mix; nothing older is deleted.  Rows are
-    numbered per group by ``order`` with a distributed rank; each file holds at
-    most ``max_rows`` data rows under a header row with every column name, and
-    is written by one task under a fixed name, so a retried task rewrites the
-    same file.  The manifest has one row per file: group value, file name and rows.
+    Rows are sorted by ``group`` and ``order`` over all tasks, and each task writes its stretch of them
+    to files of at most ``max_rows`` rows under a header of all column names.  The export replaces the
+    previous one as a whole when its last file is written; until then, and after a failure, readers
+    of ``latest_export`` see the previous one.  Nothing older is deleted.  The manifest has one row
+    per file: group value, file name and rows.
     """
-    run = f"run-{uuid.uuid4().hex[:12]}"
-    target = f"{folder.rstrip('/')}/{run}"
-    os.makedirs(target, exist_ok=True)
-    columns = df.columns
-    ranked = global_rank(df, [group], list(order), "__rank")
-    chunked = ranked.withColumn("__part", F.floor((F.col("__rank") - 1) / max_rows).cast("long")).drop("__rank")
-    group_type = df.schema[group].dataType
-
-    def write(frame: pd.DataFrame) -> pd.DataFrame:
-        key = frame[group].iloc[0]
-        part = int(frame["__part"].iloc[0])
-        label = _python_value(key)
-        name = f"{group}={label}-part{part:05d}.xlsx"
-        values = frame[columns].astype(object).where(frame[columns].notna(), None)
-        rows = (
-            (i + 2, [_python_value(v) for v in record])
-            for i, record in enumerate(values.itertuples(index=False, name=None))
-        )
-        write_file_atomically(f"{target}/{name}", encode_workbook(columns, rows))
-        return pd.DataFrame({group: [key], "archivo": [name], "filas": [len(frame)]})
-
-    manifest_schema = T.StructType([
-        T.StructField(group, group_type), T.StructField("archivo", T.StringType()), T.StructField("filas", T.LongType())
-    ])
-    manifest = checkpointed(chunked.groupBy(group, "__part").applyInPandas(write, manifest_schema))
-    write_file_atomically(f"{folder.rstrip('/')}/_LATEST", run.encode())
-    return manifest
+    spark, run = df.sparkSession, f"run-{uuid.uuid4().hex[:12]}"
+    spark.dataSource.register(WorkbookSource)
+    # Spark writes dates and times as text in the session's time zone, as it reads them.
+    plain = (T.NumericType, T.BooleanType, T.StringType)
+    cells = df.select(*(F.col(f.name) if isinstance(f.dataType, plain) else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields))
+    in_order = cells.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    in_order.write.format("workbooks").mode("append").options(group=group, run=run, maxRows=max_rows).save(folder)
+    written = T.StructType([T.StructField(group, T.StringType()), T.StructField("archivo", T.StringType()), T.StructField("filas", T.LongType())])
+    manifest = spark.read.schema(written).json(f"{folder.rstrip('/')}/{run}/{_MANIFEST}")
+    return manifest.select(F.col(group).cast(df.schema[group].dataType).alias(group), "archivo", "filas")
 
 
 def latest_export(folder: str) -> str:
     """Run folder of the latest complete export under ``folder``."""
-    with open(f"{folder.rstrip('/')}/_LATEST") as fh:
-        return f"{folder.rstrip('/')}/{fh.read().strip()}"
+    files, path = _opened(f"{folder.rstrip('/')}/{_LATEST}")
+    with files.open_input_stream(path) as file:
+        return f"{folder.rstrip('/')}/{file.read().decode()}"

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clientela.sources import xlsx
 from clientela.sources.workbooks import encode_workbook, export_workbooks, latest_export, read_workbooks
+from clientela.sources.xlsx import sheet_rows, write_sheets
 
 SCHEMA = T.StructType([
     T.StructField("id_cliente", T.LongType()), T.StructField("tipcart", T.StringType()),
@@ -86,3 +89,48 @@ def test_export_round_trip_and_rollover(spark, tmp_path):
     # A second export replaces the first as a whole.
     export_workbooks(df.where(F.col("id_cliente") < 3), folder, "fecha_corte", ["id_cliente"], max_rows=5)
     assert read_workbooks(spark, latest_export(folder), schema).count() == 3
+
+
+def test_memory_stays_flat_on_a_large_sheet(tmp_path):
+    columns = [f"c{i}" for i in range(20)]
+    rows = ((i + 2, [f"text {i} {c}" for c in columns]) for i in range(8_000))
+    tracemalloc.start()
+    with open(tmp_path / "large.xlsx", "wb") as file:
+        assert write_sheets(file, [("Hoja1", columns, rows)]) == 8_000
+    with open(tmp_path / "large.xlsx", "rb") as file:
+        last = None
+        for last in sheet_rows(file, ["c3", "absent"]):
+            pass
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The sheet is over 10 MB of XML.
+    assert last == (8_001, ["text 7999 c3", None]) and peak < 3_000_000
+
+
+def test_many_shared_strings_are_kept_outside_memory(tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "_STRINGS_IN_MEMORY", 100)
+    hand_written_workbook(tmp_path / "a.xlsx")
+    with open(tmp_path / "a.xlsx", "rb") as file:
+        assert list(sheet_rows(file, ["tipcart", "edad"])) == [(2, [" par ", None]), (5, [None, "41.5"])]
+
+
+def test_whole_numbers_keep_all_digits(spark, tmp_path):
+    rows = [(2, [2**53 + 1]), (3, [3.0]), (4, ["x"]), (5, ["1e3"]), (6, [""])]
+    (tmp_path / "a.xlsx").write_bytes(encode_workbook(["id_cliente"], rows))
+    found = read_workbooks(spark, str(tmp_path), T.StructType([T.StructField("id_cliente", T.LongType())])).orderBy("fila").collect()
+    assert [r.id_cliente for r in found] == [2**53 + 1, 3, None, 1000, None]
+
+
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    df = spark.range(8).select("id", F.lit("a").alias("grupo"))
+    export_workbooks(df, folder, "grupo", ["id"])
+    current = latest_export(folder)
+    # Fails on the last row, when other tasks have written their files.
+    broken = df.withColumn("x", F.when(F.col("id") == 7, F.raise_error(F.lit("broken"))).otherwise(F.lit("x")).cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        export_workbooks(broken, folder, "grupo", ["id"])
+    assert latest_export(folder) == current
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    assert sorted(r.id for r in read_workbooks(spark, current, schema).collect()) == list(range(8))
+    assert export_workbooks(df.limit(0), folder, "grupo", ["id"]).count() == 0 and latest_export(folder) != current

@@ -14,7 +14,8 @@ from pyspark.sql.types import NumericType
 
 from clientela.functions.numeric import null_if_nan, round_half_even
 from clientela.operators.joins import join_on
-from clientela.operators.quantiles import exact_quantiles, split_points
+from clientela.operators.quantiles import exact_quantiles, in_intervals, split_points
+from clientela.workspace import saved
 
 
 def stack_columns(df: DataFrame, by: Sequence[str], columns: Sequence[str], value_type: str = "double") -> DataFrame:
@@ -156,3 +157,40 @@ def pearson(df: DataFrame, by: Sequence[str], pairs: Sequence[tuple[str, str]])
         r = F.when((n >= 2) & (denom > 0), F.try_divide(F.col(f"__c{i}"), denom))
         entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), n.alias("n"), r.alias("r")))
     return stats.select(*by, F.explode(F.array(*entries)).alias("__e")).select(*by, "__e.x", "__e.y", "__e.n", "__e.r")
+
+
+def rank_separation(df: DataFrame, by: Sequence[str], code: str, columns: Sequence[str]) -> DataFrame:
+    """How well the rank of each column tells the codes apart: ``*by, columna, n, codigos, separacion, h``.
+
+    Only rows with both the code and the value count.  Equal values share their mean rank.
+    ``separacion`` is the part of the ranks' variance that lies between the codes, and ``h`` the
+    Kruskal-Wallis statistic corrected for ties; both are null with one code or one value only.
+
+    A value's rank is the number of rows in the intervals below plus its rank inside its interval, so
+    no task sorts all rows of a column.
+    """
+    keys = [*by, "columna"]
+    valued = stack_columns(df.where(F.col(code).isNotNull()).select(*by, code, *columns), [*by, code], columns)
+    valued = valued.select(*keys, code, null_if_nan("valor").alias("__v"))
+    splits = split_points(valued, keys, F.col("__v"))
+    counted = in_intervals(valued.where(F.col("__v").isNotNull()), splits, keys).groupBy(*keys, "__b", "__v", code).agg(F.count("*").alias("__c"))
+    counted = saved(counted)
+    intervals = counted.groupBy(*keys, "__b").agg(F.sum("__c").alias("__size"))
+    below = Window.partitionBy(*keys).orderBy("__b")
+    intervals = intervals.select(*keys, "__b", (F.sum("__size").over(below) - F.col("__size")).alias("__below"), F.sum("__size").over(Window.partitionBy(*keys)).alias("__n"))
+    inside, equal = Window.partitionBy(*keys, "__b").orderBy("__v"), Window.partitionBy(*keys, "__b", "__v")
+    # The mean rank of equal values, counted from the middle of all ranks.
+    rank = F.col("__below") + F.sum("__c").over(inside) - (F.sum("__c").over(equal) - 1) / 2 - (F.col("__n") + 1) / 2
+    ranked = join_on(counted, intervals, [*keys, "__b"]).withColumn("__r", rank)
+    by_code = ranked.groupBy(*keys, code).agg(
+        F.sum("__c").alias("__rows"), F.sum(F.col("__c") * F.col("__r")).alias("__sum"), F.sum(F.col("__c") * F.col("__r") * F.col("__r")).alias("__squares")
+    )
+    tested = by_code.groupBy(*keys).agg(
+        F.sum("__rows").alias("n"), F.count("*").alias("codigos"), F.sum(F.col("__sum") * F.col("__sum") / F.col("__rows")).alias("__between"), F.sum("__squares").alias("__all")
+    )
+    apart = F.when((F.col("codigos") > 1) & (F.col("__all") > 0), F.col("__between") / F.col("__all"))
+    # A column without values still has its row, and so has a group without codes.
+    every = df.select(*by).distinct().select(*by, F.explode(F.array(*map(F.lit, columns))).alias("columna"))
+    return join_on(every, tested, keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("codigos", F.lit(0)).alias("codigos"), apart.alias("separacion"), ((F.col("n") - 1) * apart).alias("h")
+    )

@@ -46,6 +46,23 @@ def split_points(
     return saved(rows.select(*by, points.alias("__s"), *also).withColumn("__s", padded))
 
 
+def in_intervals(rows: DataFrame, splits: DataFrame, by: Sequence[str], buckets: int = 256) -> DataFrame:
+    """``rows(*by, __v)`` with ``__b``, the ascending number of the interval between ``splits`` that holds ``__v``.
+
+    Odd numbers are the split points themselves, so a value repeated many times has its own.
+    """
+    steps = _search_steps(buckets)
+    # Binary search: __i ends as the number of split points below the value.
+    tagged = join_on(rows, splits.select(*by, "__s"), by).withColumn("__i", F.lit(0))
+    for step in (2 ** j for j in range(steps - 1, -1, -1)):
+        probe = F.col("__i") + step
+        tagged = tagged.withColumn(
+            "__i", F.when(F.element_at("__s", probe) < F.col("__v"), probe).otherwise(F.col("__i"))
+        )
+    on_split = F.coalesce(F.try_element_at("__s", F.col("__i") + 1) == F.col("__v"), F.lit(False)).cast("int")
+    return tagged.select(*rows.columns, (F.col("__i") * 2 + on_split).alias("__b"))
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -74,18 +91,9 @@ def exact_quantiles(
     base = df.select(*by, null_if_nan(F.col(value).cast("double")).alias("__v")).where(
         F.col("__v").isNotNull()
     )
-    steps = _search_steps(buckets)
     if splits is None:
         splits = split_points(base, by, F.col("__v"), buckets, accuracy)
-    # Binary search: __i ends as the number of split points below the value.
-    tagged = join_on(base, splits.select(*by, "__s"), by).withColumn("__i", F.lit(0))
-    for step in (2 ** j for j in range(steps - 1, -1, -1)):
-        probe = F.col("__i") + step
-        tagged = tagged.withColumn(
-            "__i", F.when(F.element_at("__s", probe) < F.col("__v"), probe).otherwise(F.col("__i"))
-        )
-    on_split = F.coalesce(F.try_element_at("__s", F.col("__i") + 1) == F.col("__v"), F.lit(False)).cast("int")
-    tagged = tagged.select(*by, "__v", (F.col("__i") * 2 + on_split).alias("__b"))
+    tagged = in_intervals(base, splits, by, buckets)
 
     stats = tagged.groupBy(*by, "__b").agg(
         F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
@@ -105,7 +113,8 @@ def exact_quantiles(
         F.array(*wanted),
         lambda w: (w["r"] >= F.col("__start")) & (w["r"] < F.col("__start") + F.col("__c")),
     )
-    located = stats.withColumn("__w", inside).where(F.size("__w") > 0)
+    # Written once: both branches below read it, and it has a few rows per group.
+    located = saved(stats.withColumn("__w", inside).where(F.size("__w") > 0))
 
     # Intervals holding one distinct value answer directly; the others are sorted.
     direct = located.where(F.col("__lo") == F.col("__hi")).select(

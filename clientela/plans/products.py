@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clientela.operators import products as prod
 from clientela.operators.ordering import top_k
 from clientela.operators.selection import segment_cohort, value_shares
+from clientela.operators.sequences import frequent_sequences
 from clientela.plans.base import CUT, catalogue, enriched
 from clientela.schema import FLAG_COLUMNS, INVESTMENT_FLAGS, YOUNG
+from clientela.workspace import saved
 
 
 def account_flags(spark: SparkSession, data_dir: str) -> list[str]:
@@ -111,8 +113,29 @@ def product_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.family_counts(enriched(spark, data_dir), [CUT], product_families(spark, data_dir))
 
 
+def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which customers take up products over the cuts, as far as 0.1% of all follow them.
+
+    A product counts from the first cut where the customer holds it, and ``jovenes`` are the followers
+    who were young when they took up the last one.
+    """
+    rows = enriched(spark, data_dir)
+    # Day and age segment in one number, so that the earliest day brings its segment along.
+    taken = F.unix_date(CUT) * 2 + F.coalesce(F.col("segmento_edad") == YOUNG, F.lit(False)).cast("int")
+    first = rows.groupBy("id_cliente").agg(*(F.min(F.when(F.col(c) == 1, taken)).alias(c) for c in FLAG_COLUMNS))
+    events = F.array(*(
+        F.struct(F.shiftright(c, 1).alias("at"), F.lit(c).alias("item"), (F.col(c) % 2 != 0).alias("mark"), F.col(c).isNotNull().alias("held"))
+        for c in FLAG_COLUMNS
+    ))
+    held = saved(first.select(F.filter(events, lambda e: e["held"]).alias("events")))
+    found = frequent_sequences(held, 0.001)
+    return found.select(
+        F.col("sequence").alias("secuencia"), F.col("followers").alias("clientes"), F.col("confidence").alias("confianza"), F.col("marked").alias("jovenes")
+    )
+
+
 __all__ = [
     "product_penetration", "indicator_totals", "top_products", "young_investment_share", "holdings_histogram",
     "gateway_products", "penetration_by_segment", "penetration_by_branch", "cross_sell_pairs",
-    "product_count_distribution",
+    "product_count_distribution", "product_sequences",
 ]

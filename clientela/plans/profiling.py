@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.operators import column_groups
 from clientela.operators import profiling as prof
 from clientela.operators.features import product_count
 from clientela.operators.joins import join_on
@@ -49,6 +50,12 @@ def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.missingness_patterns(consolidated(spark, data_dir), [CUT], WORKBOOK_COLUMNS)
 
 
+def missing_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of workbook columns that are missing together in at least 1% of a cut's rows, whatever else is."""
+    groups = column_groups.missing_column_groups(consolidated(spark, data_dir), CUT, WORKBOOK_COLUMNS, 0.01)
+    return groups.select(CUT, F.col("columns").alias("columnas"), F.col("rows").alias("filas"), F.col("share").alias("cuota"))
+
+
 def unknown_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household columns with missing values shown as an explicit unknown category, counted per cut."""
     return prof.unknown_category(consolidated(spark, data_dir), [CUT], HOUSEHOLD_COLUMNS, UNKNOWN_LABEL)

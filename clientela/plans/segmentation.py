@@ -11,12 +11,19 @@ from clientela.operators.cohorts import pair_with_previous
 from clientela.operators.features import product_count
 from clientela.operators.joins import join_on
 from clientela.operators.ordering import global_rank, top_k
+from clientela.operators.profiling import rank_separation
 from clientela.operators.quantiles import group_medians, group_quantiles
 from clientela.operators.tiers import tier_label, wealth_tiers as rank_tiers
 from clientela.plans.base import CUT, catalogue, customers, enriched
 from clientela.schema import FLAG_COLUMNS, TIER_LABELS, YOUNG
 from clientela.workspace import materialized, write_table
 
+# Columns whose power to tell the portfolio codes apart is compared.
+SEPARATING_COLUMNS = [
+    "antig", "edad", "totalpasta", "renta_final", "gastos_tot", "nivren",
+    "margecomercialut", "credit", "revolving", "tothipo", "nominaimp", "rdom", "tpv",
+]
+
 
 def enrich_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each cut and add holdings, age segment, wealth tier and upgrade gap.
@@ -207,6 +214,12 @@ def profile_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(CUT, "codigo", "descripcion", "clientes", "n", "media", "minimo", "p25", "p50", "p75", "maximo")
 
 
+def portfolio_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each key column separates the portfolio codes per cut, to test that wealth does it best."""
+    rows = enriched(spark, data_dir).withColumn("codigo", normalize_code("tipcart"))
+    return rank_separation(rows, [CUT], "codigo", SEPARATING_COLUMNS)
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per cut moving from each wealth tier to each other since the previous cut."""
     e = enriched(spark, data_dir).select(CUT, "id_cliente", "nivel_categoria")

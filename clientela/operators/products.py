@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from clientela.functions.numeric import percent_text
 from clientela.operators.features import holds_any, product_count
 from clientela.operators.joins import join_on
+from clientela.workspace import saved
 
 
 def penetration(df: DataFrame, by: Sequence[str], flags: Sequence[str], customer: str = "id_cliente") -> DataFrame:
@@ -125,7 +126,8 @@ def pair_statistics(df: DataFrame, by: Sequence[str], flags: Sequence[str]) -> D
             yield frame
 
     partial = rows.mapInPandas(gram, partial_schema)
-    summed = partial.groupBy(*by, "__a", "__b").agg(F.sum("__n").alias("__n"), F.sum("__rows").alias("__total"))
+    # One row per group and pair, read three times below.
+    summed = saved(partial.groupBy(*by, "__a", "__b").agg(F.sum("__n").alias("__n"), F.sum("__rows").alias("__total")))
     singles = summed.where(F.col("__a") == F.col("__b"))
     na = singles.select(*by, "__a", F.col("__n").alias("na"), "__total")
     nb = singles.select(*by, F.col("__b"), F.col("__n").alias("nb"))

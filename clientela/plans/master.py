@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clientela.operators import master as mst
 from clientela.plans.base import cartera, catalogue
 from clientela.plans.snapshots import current_table
-from clientela.workspace import materialized, write_table
+from clientela.table_store import TableStore
+from clientela.workspace import saved, table_location, write_table
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +17,23 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master state after the whole feed (removed customers kept as tombstones), written once."""
-    return materialized(
-        spark, data_dir, "maestro_estado", lambda: mst.merge_changes(None, mst.valid_changes(_changes(spark, data_dir)))
-    )
+    """The master state after the whole feed, removed customers kept as tombstones.
+
+    The state is stored with the ids of the changes in it, and only changes that it doesn't have yet
+    are merged.  If applied changes are gone from the feed, the state is built anew.
+    """
+    store = TableStore(spark, table_location(spark, data_dir, "maestro_clientes"))
+    changes = mst.valid_changes(_changes(spark, data_dir))
+    applied = store.read("aplicadas") if "aplicadas" in store else None
+    if applied is not None and not applied.join(changes, "id_novedad", "left_anti").isEmpty():
+        applied = None
+    new = saved(changes if applied is None else changes.join(applied, "id_novedad", "left_anti"))
+    if applied is None or not new.isEmpty():
+        lot = len(store.parts("aplicadas")) if applied is not None else 0
+        state = mst.merge_changes(store.read("estado") if applied is not None else None, new)
+        tables = {"estado": state, "aplicadas": new.select("id_novedad", F.lit(lot).alias("lote"))}
+        store.commit(tables, by={"aplicadas": "lote"}, afresh=applied is None)
+    return store.read("estado")
 
 
 def apply_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

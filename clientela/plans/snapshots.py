@@ -10,7 +10,8 @@ from clientela.functions.text import normalize_code
 from clientela.operators.cohorts import pair_with_previous, previous_cuts
 from clientela.plans.base import CUT, cartera, catalogue, consolidated, enriched
 from clientela.schema import FLAG_COLUMNS, TENURE_SENTINEL
-from clientela.workspace import materialized, write_table
+from clientela.table_store import TableStore
+from clientela.workspace import table_location, write_table
 
 
 def consolidate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +148,13 @@ def validate_rows(rows: DataFrame, branches: DataFrame, portfolios: DataFrame) -
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of loaded rows breaking a value rule, with all their reasons; written as a table.
 
-    The other rows are passed on unchanged, as table ``filas_validas``.
+    The other rows are passed on unchanged, each once, as table ``filas_validas``.
     """
-    # Copies of a loaded row are identical and fail the same rules, so the rules run on the raw
-    # rows and only the (few) failing rows are deduplicated: no shuffle of the whole table.
+    # Copies of a loaded row are identical and fail the same rules, so the rules run on the raw rows.
     rows = cartera(spark, data_dir)
     passed, failed = validate_rows(rows, catalogue(spark, data_dir, "oficinas"), catalogue(spark, data_dir, "tipos_cartera"))
     failed = failed.dropDuplicates(["archivo", "fila"])
-    write_table(spark, data_dir, "filas_validas", passed)
+    write_table(spark, data_dir, "filas_validas", passed.dropDuplicates(["archivo", "fila"]))
     written = write_table(spark, data_dir, "filas_en_cuarentena", failed, partition_by=[CUT])
     return written.select("archivo", "fila", CUT, "id_cliente", "motivos")
 
@@ -189,20 +189,28 @@ def merge_current(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _build_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = consolidated(spark, data_dir)
-    merged = merge_current(None, b)
-    # A single aggregate row: the latest cut of the whole snapshot.
-    last_cut = b.agg(F.max(CUT).alias("__last"))
-    return merged.crossJoin(F.broadcast(last_cut)).withColumn(
-        "activo", F.coalesce(F.col(CUT) == F.col("__last"), F.lit(False))
-    ).drop("__last")
-
-
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-customer table: every snapshot column of each customer's latest row plus
-    ``primer_corte``, ``num_cortes`` and ``activo``; written once per application."""
-    return materialized(spark, data_dir, "clientes_actuales", lambda: _build_current(spark, data_dir))
+    ``primer_corte``, ``num_cortes`` and ``activo``.
+
+    The table is stored, and cuts that it doesn't have yet are merged into it.  A merge can't take rows
+    back, so the table is built anew when a cut that was merged before has changed.
+    """
+    store = TableStore(spark, table_location(spark, data_dir, "clientes_actuales"))
+    b = consolidated(spark, data_dir)
+    # File and sheet row fix a row's content.  One checksum per cut.
+    mark = F.sum(F.xxhash64("id_cliente", "archivo", "fila").cast("decimal(38,0)")).cast("string")
+    found = {r[CUT]: r.marca for r in b.groupBy(CUT).agg(mark.alias("marca")).collect()}
+    merged = {r[CUT]: r.marca for r in store.read("cortes").collect()} if "cortes" in store else {}
+    if any(found.get(cut) != marca for cut, marca in merged.items()):
+        merged = {}
+    new = sorted(set(found) - set(merged))
+    if new or "cortes" not in store:
+        current = merge_current(store.read("clientes") if merged else None, b.where(F.col(CUT).isin(new)))
+        active = F.coalesce(F.col(CUT) == F.lit(max(found, default=None)), F.lit(False))
+        marks = spark.createDataFrame(sorted(found.items()), f"{CUT} date, marca string")
+        store.commit({"clientes": current.withColumn("activo", active), "cortes": marks}, afresh=True)
+    return store.read("clientes")
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

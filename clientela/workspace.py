@@ -68,7 +68,8 @@ def source_state(spark: SparkSession, source: str) -> str:
 def _write(spark: SparkSession, source: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> tuple[str, StructType]:
     version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = f"{table_location(spark, source, name)}/{version}"
-    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(path)
+    # Each part is dealt to tasks by its size; otherwise every task would write a file for every part.
+    (df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write).parquet(path)
     return path, df.schema
 
 

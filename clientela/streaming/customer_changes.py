@@ -1,70 +1,59 @@
 """The change feed applied as a stream to the customer master.
 
-Each micro-batch drops changes already applied in earlier batches (a repeated
-change has no effect), appends the new ones to a change log, and merges them
-into the previous master version, which keeps removed customers as tombstones
-so that an older change arriving late cannot revive them.  Every version is
-written under its batch id with a commit marker; a replayed batch starts again
-from the last version committed before it.
+The master is kept in buckets of customers, each with the ids of the changes already applied to them.
+A micro-batch reads and rewrites only the buckets that it has changes for.  Applied changes that come
+again have no effect, a repeated batch included.  Removed customers stay as tombstones, so that an
+older change arriving late cannot revive them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clientela.operators.master import merge_changes, present_customers, valid_changes
-from clientela.streaming.batches import committed_batches, mark_committed, read_batches, write_batch
-from clientela.workspace import checkpointed
+from clientela.table_store import TableStore
+from clientela.workspace import saved
 
-_LOG_SCHEMA = T.StructType([T.StructField("id_novedad", T.LongType())])
-
-
-def _state_schema(changes_schema: T.StructType) -> T.StructType:
-    fields = {f.name: f for f in changes_schema.fields}
-    return T.StructType(
-        [fields["id_cliente"], fields["oficina"], fields["tipcart"], fields["edad"], fields["renta_final"], fields["nivren"],
-         T.StructField("ultima_novedad", T.LongType()), T.StructField("actualizado_en", T.TimestampType()),
-         T.StructField("presente", T.BooleanType()), T.StructField("num_cambios", T.LongType())]
-    )
+BUCKETS = 64
+MASTER, APPLIED, BUCKET = "maestro", "aplicadas", "cubo"
 
 
 def start_change_stream(
-    changes: DataFrame, master_dir: str, checkpoint_dir: str, available_now: bool = True
+    changes: DataFrame, master_dir: str, checkpoint_dir: str, available_now: bool = True, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Start merging the streaming change feed ``changes`` into the master under ``master_dir``."""
-    spark = changes.sparkSession
-    log_dir = f"{master_dir.rstrip('/')}/applied"
-    state_dir = f"{master_dir.rstrip('/')}/state"
-    state_schema = _state_schema(changes.schema)
+    """Start merging the streaming change feed ``changes`` into the master under ``master_dir``.
+
+    More ``buckets`` make small batches cheaper on a large master; a master keeps the number it began with.
+    """
+    store = TableStore(changes.sparkSession, master_dir)
+    bucket = F.pmod(F.xxhash64("id_cliente"), F.lit(buckets)).cast("int").alias(BUCKET)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log_dir, _LOG_SCHEMA, before=batch_id)
-        fresh = checkpointed(valid_changes(batch).join(seen, "id_novedad", "left_anti"))
-        write_batch(fresh.select("id_novedad"), log_dir, batch_id)
-        mark_committed(spark, log_dir, batch_id)
-        earlier = [i for i in committed_batches(spark, state_dir) if i < batch_id]
-        previous = (
-            spark.read.schema(state_schema).parquet(f"{state_dir}/batch_id={earlier[-1]}") if earlier else None
-        )
-        state = merge_changes(previous, fresh).select(*state_schema.fieldNames())
-        write_batch(state, state_dir, batch_id)
-        mark_committed(spark, state_dir, batch_id)
+        incoming = valid_changes(batch).select("*", bucket)
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        ids = incoming.select("id_novedad", BUCKET)
+        state = None
+        if MASTER in store:
+            state, applied = (store.read(table).where(F.col(BUCKET).isin(touched)) for table in (MASTER, APPLIED))
+            incoming = incoming.join(applied.select("id_novedad"), "id_novedad", "left_anti")
+            ids = ids.union(applied).distinct()
+            state = state.drop(BUCKET)
+        merged = merge_changes(state, saved(incoming.drop(BUCKET)))
+        store.commit({MASTER: merged.select("*", bucket), APPLIED: ids}, by={MASTER: BUCKET, APPLIED: BUCKET})
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def master_table(spark: SparkSession, master_dir: str, changes_schema: T.StructType) -> DataFrame:
-    """Customers present in the latest committed master version."""
-    state_dir = f"{master_dir.rstrip('/')}/state"
-    ids = committed_batches(spark, state_dir)
-    schema = _state_schema(changes_schema)
-    if not ids:
-        return present_customers(spark.createDataFrame([], schema))
-    return present_customers(spark.read.schema(schema).parquet(f"{state_dir}/batch_id={ids[-1]}"))
-
-
-__all__ = ["start_change_stream", "master_table"]
+def master_table(spark: SparkSession, master_dir: str, changes_schema: StructType) -> DataFrame:
+    """Customers present in the master as stored so far."""
+    store = TableStore(spark, master_dir)
+    if MASTER not in store:
+        return present_customers(merge_changes(None, valid_changes(spark.createDataFrame([], changes_schema))))
+    return present_customers(store.read(MASTER))

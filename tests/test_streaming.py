@@ -9,6 +9,7 @@ from clientela.operators.consolidate import latest_delivery
 from clientela.operators.master import merge_changes, present_customers, valid_changes
 from clientela.streaming.customer_changes import master_table, start_change_stream
 from clientela.streaming.snapshot_ingest import snapshot_table, start_snapshot_ingest
+from clientela.table_store import TableStore
 
 T0 = dt.datetime(2025, 2, 1)
 SNAP = "archivo string, fila long, fecha_corte date, recibido_en timestamp, id_cliente long, totalpasta double"
@@ -68,3 +69,26 @@ def test_change_stream_handles_late_and_repeated_changes(spark, tmp_path):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
     start_change_stream(stream, out, f"{tmp_path}/checkpoint").awaitTermination()
     assert {r.id_cliente for r in master_table(spark, out, schema).collect()} == {8}
+
+
+def test_a_batch_rewrites_only_what_it_touches(spark, tmp_path):
+    jan, feb = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    batches = [
+        [("a.xlsx", 2, jan, T0, 1, 10.0), ("b.xlsx", 2, feb, T0, 1, 20.0)], [("b.xlsx", 3, feb, T0, 2, 30.0)],
+        [("c.xlsx", 3, feb, T0, None, 30.0)],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        out = _land_and_run(spark, [[], rows], SNAP, start_snapshot_ingest, str(tmp_path / "snapshot"))
+        seen.append(TableStore(spark, out).parts("instantanea"))
+    january, february = "fecha_corte=2025-01-31", "fecha_corte=2025-02-28"
+    assert seen[0][january] == seen[1][january] and seen[0][february] != seen[1][february] and seen[1] == seen[2]
+
+    change = lambda number, customer: (number, customer, "ALTA", T0, T0, 10, "PAR", 30.0, 100.0, 2)
+    first = _land_and_run(spark, [[], [change(i, i) for i in range(300)]], CHANGES, start_change_stream, str(tmp_path / "master"))
+    before = TableStore(spark, first).parts("maestro")
+    _land_and_run(spark, [[], [change(300, 5), change(7, 7)]], CHANGES, start_change_stream, str(tmp_path / "master"))
+    after = TableStore(spark, first).parts("maestro")
+    assert len(before) == 64 and 1 <= sum(after[part] != write for part, write in before.items()) <= 2
+    counts = {r.id_cliente: r.num_cambios for r in master_table(spark, first, spark.createDataFrame([], CHANGES).schema).collect()}
+    assert counts[5] == 2 and counts[7] == 1 and len(counts) == 300

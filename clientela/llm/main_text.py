@@ -1,10 +1,12 @@
 """Main text of web pages by the distribution of text over their blocks.
 
-Markup is stripped into one line of text per block.  Lines of menus, headers, footers, adverts,
-notices, forms and comments count as empty.  The lengths are summed over a sliding window of lines.
-The text surges where the sum rises above a threshold and dives where it falls back to nothing, and
-what lies between is the main text.  Article tags only give weight: where they hold most of the text,
-their lines count more than others, and where they do not, they are cards beside the story and count less.
+Markup is stripped into one line of text per block, and lines of menus, headers, footers, adverts,
+notices, forms and comments are left out.  The lengths are summed over a sliding window of lines.  The
+text surges where the sum rises above a threshold and dives where it falls below again, and what lies
+between is the main text.  Article tags only give weight: where they hold most of the text, their lines
+count more than others, and where they do not, they are cards beside the story and count less.  On the
+side that holds most of the text, short lines before the first surge and after the last dive belong to
+it too, as headlines and closing words do.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ SURGE_CHARS = 120
 #: How much a line counts within articles and outside, where articles hold most of the text and where not.
 WEIGHTS = {True: (8, 0.25), False: (0.25, 1)}
 
-RAW = "script style noscript template textarea svg math iframe object select title".split()
-ASIDE = "nav header footer aside form dialog menu button head figcaption".split()
+RAW = "script style noscript template textarea svg iframe object select title".split()
+ASIDE = "nav header footer aside form dialog menu button head".split()
 ARTICLE = "article main".split()
 BLOCKS = set(
-    "address article blockquote body caption center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 "
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 ) | set(ASIDE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,10 +44,11 @@ ASIDE_NAMES = re.compile(
 )
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+HEADER = re.compile(r"\bheader\b", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
@@ -61,7 +64,8 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
             out.append((text, aside_depth > 0, article > 0))
         pieces.clear()
 
-    at = 0
+    # A last tag without an end reaches to the end of the page.
+    at, page = 0, page + ">"
     for m in MARKUP.finditer(page):
         pieces.append(page[at : m.start()])
         at = m.end()
@@ -80,34 +84,36 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
             article = max(0, article + (-1 if closing else 1))
         elif not closing and tag not in VOID and not attributes.endswith("/") and tag not in ("html", "body"):
             names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-            if tag in ASIDE or (names and ASIDE_NAMES.search(names)) or (attributes and HIDDEN.search(attributes)):
+            # An article's own header holds its headline.
+            own_header = article and tag == "header"
+            names = HEADER.sub("", names) if article else names
+            if (tag in ASIDE and not own_header) or (names and ASIDE_NAMES.search(names)) or (attributes and HIDDEN.search(attributes)):
                 end_line()
                 aside_tag, aside_depth = tag, 1
-    pieces.append(page[at:] if "<" not in page[at:] else page[at : page.index("<", at)])
+    pieces.append(page[at:-1])
     end_line()
     return out
 
 
 def main_text(page: str) -> str:
     """The main text's blocks, joined by empty lines; empty if the page has none."""
-    found = lines(page)
-    sizes = [0 if aside else len(text) for text, aside, _ in found]
-    held = sum(size for size, (_, _, article) in zip(sizes, found, strict=True) if article)
-    within, outside = WEIGHTS[2 * held >= sum(sizes) > 0]
-    # A window does not reach across the border of an article: the other side counts as empty.
-    sides = [
-        [size * weight if article == side else 0 for size, (_, _, article) in zip(sizes, found, strict=True)]
-        for side, weight in ((True, within), (False, outside))
-    ]
-    ahead = [[sum(side[i : i + WINDOW_LINES]) for i in range(len(found))] for side in sides]
-    surge = min(SURGE_CHARS, max(map(max, ahead), default=0)) if found else 0
-    kept = set()
-    for side, sums in zip(sides, ahead, strict=True):
-        inside = False
-        for i, size in enumerate(side):
-            inside = sums[i] >= surge > 0 or (inside and sum(side[max(0, i - WINDOW_LINES + 1) : i + 1]) > 0)
-            if inside and size:
-                kept.add(i)
+    found = [(text, article) for text, aside, article in lines(page) if not aside]
+    held = sum(len(text) for text, article in found if article)
+    in_article = 2 * held >= sum(len(text) for text, _ in found)
+    # A window does not reach across the border of an article: each side has its own lines.
+    sides = {side: [i for i, (_, article) in enumerate(found) if article == side] for side in (True, False)}
+    sums = {
+        side: [weight * sum(len(found[i][0]) for i in own[at : at + WINDOW_LINES]) for at in range(len(own))]
+        for (side, own), weight in zip(sides.items(), WEIGHTS[in_article], strict=True)
+    }
+    surge = min(SURGE_CHARS, max(map(max, filter(None, sums.values())), default=0))
+    kept: set[int] = set()
+    for side, own in sides.items():
+        surging = [at for at, size in enumerate(sums[side]) if size >= surge]
+        if surging and side == in_article:
+            kept.update(own)
+        for at in surging:
+            kept.update(own[at : at + WINDOW_LINES])
     return "\n\n".join(found[i][0] for i in sorted(kept))
 
 

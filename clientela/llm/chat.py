@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,28 +42,31 @@ def unescape(text: str) -> str:
 class Flattened:
     """What a visit of a turn's content parts gathers, in their order."""
 
-    pieces: list[str] = field(default_factory=list)
+    content: str = ""
     attachments: list[dict] = field(default_factory=list)
     expanded_tokens: int = 0
 
-    def visit(self, part: dict) -> None:
-        kind = part["type"] or "text"
-        if kind == "text":
-            self.pieces.append(escape(part["text"] or ""))
-        elif kind in EXPANDED_TOKENS:
-            self.attachments.append({"type": kind, "ref": part["ref"], "position": len("".join(self.pieces))})
-            self.pieces.append(f"<|{kind}|>")
-            self.expanded_tokens += EXPANDED_TOKENS[kind]
-        else:
-            raise ValueError(f"unknown content part type {kind!r}")
+    def visit_text(self, text: str) -> None:
+        self.content += escape(text)
+
+    def visit_attachment(self, part: dict) -> None:
+        kind = part["type"]
+        self.attachments.append({"type": kind, "ref": part["ref"], "position": len(self.content)})
+        self.content += f"<|{kind if kind in EXPANDED_TOKENS else 'attachment'}|>"
+        self.expanded_tokens += EXPANDED_TOKENS.get(kind, 0)
 
 
 def format_turn(role: str | None, parts: list[dict] | None) -> dict:
     flat = Flattened()
-    for part in parts or []:
-        flat.visit(part)
+    # Neighbouring texts are escaped as one, as a control string could lie across them.
+    for is_text, some in groupby(parts or [], key=lambda part: part["type"] in (None, "text")):
+        if is_text:
+            flat.visit_text("".join(part["text"] or "" for part in some))
+        else:
+            for part in some:
+                flat.visit_attachment(part)
     name = escape((role or "").replace("\\", "\\\\").replace("\n", "\\n"))
-    head, content = f"{START}{name}\n", "".join(flat.pieces)
+    head, content = f"{START}{name}\n", flat.content
     learned = role == "assistant"
     return {
         "formatted": f"{head}{content}{END}\n",
@@ -91,7 +95,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
     Joined in the order of ``turn``, the ``formatted`` texts are the conversation.  ``loss_start``
     and ``loss_end`` mark the characters to learn from: the content of assistant turns.  Null parts
-    are empty content and a null role is an empty one.  Repeated rows are repeated turns.
+    are empty content and a null role is an empty one.  A part of an unknown type is an attachment
+    without expanded tokens.  Repeated rows are repeated turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

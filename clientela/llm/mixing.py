@@ -91,4 +91,4 @@ def mix_sources(documents: DataFrame, plan: DataFrame) -> DataFrame:
     kept = documents.drop("source_size", "target", "repeats")
     joined = kept.alias("d").join(plan.alias("p"), _key() == F.col("p.key"))
     again = (_hash() < F.col("p.threshold")).cast("int")
-    return joined.select("d.*", "p.source_size", "p.target", (F.col("p.whole") + again).alias("repeats"))
+    return joined.select("d.*", "p.source_size", "p.target", F.least(F.col("p.whole") + again, F.lit(MOST_REPEATS)).alias("repeats"))

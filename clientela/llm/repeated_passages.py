@@ -30,18 +30,41 @@ PASSAGE_SHINGLES = PASSAGE_WORDS - hashing.SHINGLE_WORDS + 1
 SIMILARITY = 0.8
 FUNCTIONS = 4
 AGREEING = 2
+#: Runs of equal words are looked for at places this many words apart.
+RUN_STEP = 4
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """``left, at, right`` of every node of the Cartesian tree whose window has ``least`` values."""
-    out, stack = [], [(0, len(values))]
-    while stack:
-        left, end = stack.pop()
-        if end - left >= least:
-            at = left + int(values[left:end].argmin())
-            out.append((left, at, end - 1))
-            stack += [(left, at), (at + 1, end)]
-    return out
+def _sliding(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest, by ``pick``, of every run of ``length`` values."""
+    width = 1
+    while 2 * width <= length:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    rest = length - width
+    return pick(values[:-rest], values[rest:]) if rest else values
+
+
+def compact_windows(values: np.ndarray, least: int) -> np.ndarray:
+    """``left, at, right`` of every node of the Cartesian tree whose window has ``least`` values.
+
+    Only a value that is the smallest of some run of ``least`` values has such a window.  The nearest
+    smaller values, where its window ends, are of the same kind, so a stack of these few is enough.
+    Of equal values the first is the smallest.
+    """
+    if len(values) < least:
+        return np.empty((0, 3), np.int64)
+    edge = np.zeros(least - 1, values.dtype)
+    lowest = np.concatenate([edge, _sliding(values, least, np.minimum), edge])
+    at = np.flatnonzero(_sliding(lowest, least, np.maximum) == values)
+    left, right, open_nodes = np.zeros(len(at), np.int64), np.full(len(at), len(values) - 1), []
+    places, heights = at.tolist(), values[at].tolist()
+    for node, height in enumerate(heights):
+        while open_nodes and heights[open_nodes[-1]] > height:
+            right[open_nodes.pop()] = places[node] - 1
+        if open_nodes:
+            left[node] = places[open_nodes[-1]] + 1
+        open_nodes.append(node)
+    return np.stack([left, at, right], axis=1)[right - left + 1 >= least]
 
 
 def _windows(batch: pa.RecordBatch) -> dict:
@@ -52,46 +75,74 @@ def _windows(batch: pa.RecordBatch) -> dict:
         for function in range(FUNCTIONS if len(shingles) >= PASSAGE_SHINGLES else 0):
             hashes = hashing.mix(shingles + np.uint64(function + 1))
             found = compact_windows(hashes, PASSAGE_SHINGLES)
-            rows += found
-            values.append(hashes[[at for _, at, _ in found]] // np.uint64(FUNCTIONS) * np.uint64(FUNCTIONS) + np.uint64(function))
+            rows.append(found)
+            values.append(hashes[found[:, 1]] // np.uint64(FUNCTIONS) * np.uint64(FUNCTIONS) + np.uint64(function))
             doc_id += [doc] * len(found)
-    table = np.array(rows, dtype=np.int32).reshape(-1, 3)
+    table = np.concatenate([np.empty((0, 3), np.int64), *rows]).astype(np.int32)
     columns = dict(zip(("left", "at", "right"), table.T, strict=True))
     return columns | {"doc_id": pa.array(doc_id, pa.int64()), "value": np.concatenate([*values, np.empty(0, np.uint64)]).astype(np.int64)}
 
 
-def _contexts(batch: pa.RecordBatch, whole: bool) -> dict:
-    """Keys of what stands around the smallest hash of each window.
+def _nested(orders: list[np.ndarray], left: int, right: int, first: int, last: int) -> list[list[int]]:
+    """Places of the smallest value in each order, for all passages from ``first`` to ``last`` or longer within a window."""
+    if not orders:
+        return [[]]
+    out = []
+    while right - left + 1 >= PASSAGE_SHINGLES:
+        at = left + int(orders[0][left : right + 1].argmin())
+        out += [[at, *rest] for rest in _nested(orders[1:], left, right, min(first, at), max(last, at))]
+        if at < first:
+            left = at + 1
+        elif at > last:
+            right = at - 1
+        else:
+            break
+    return out
+
 
-    A passage around it reaches half its length to one side at least, and these shingles are the first
-    keys.  The ``whole`` ones are all runs of a passage's length, and the ends of such runs and of
-    those one word longer, which a changed or added word inside leaves as they are.
+def _keys(shingles: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a window and a key, for every key of what stands around the windows' smallest hashes.
+
+    A passage around such a hash reaches half its length to one side at least, and these shingles are
+    the first keys.  The ``whole`` ones are runs of nearly a passage's length, in steps, so that every
+    longer run has one of them; and the smallest hashes of a passage by further functions, which
+    changed words mostly leave as they are.
     """
-    length = PASSAGE_SHINGLES - 1
     if whole:
-        before = np.concatenate([np.arange(length + 1), np.arange(length + 2)])
-        after = np.concatenate([np.full(length + 1, length), np.full(length + 2, length + 1)]) - before
+        length = PASSAGE_SHINGLES - RUN_STEP
+        before = np.minimum(np.arange(0, length + RUN_STEP, RUN_STEP), length)
     else:
-        before, after = np.array([0, length // 2]), np.array([length - length // 2, 0])
-    keys, rows, doc_id = [], [], []
-    for doc, text, windows in zip(*(batch[c].to_pylist() for c in ("doc_id", "bytes", "windows")), strict=True):
-        shingles = hashing.shingles(hashing.words(text)[0])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(shingles), dtype=np.uint64)])
-        for window in windows:
-            at, left, right = window["at"], window["left"], window["right"]
-            fits = (at - before >= left) & (at + after <= right)
-            first, last = at - before[fits], at + after[fits]
-            found = [hashing.mix(shingles[first] * np.uint64(3) + shingles[last] * np.uint64(5) + shingles[at])]
-            if whole:
-                run = last - first == length
-                found.append(hashing.mix(sums[last[run] + 1] - sums[first[run]]))
-            keys += found
-            n = sum(map(len, found))
-            rows.append(np.repeat([[at, left, right, window["open"]]], n, axis=0))
-            doc_id.append(np.full(n, doc, dtype=np.int64))
-    table = np.concatenate([np.empty((0, 4), np.int64), *rows]).astype(np.int32)
-    columns = dict(zip(("at", "left", "right"), table.T[:3], strict=True)) | {"open": table[:, 3] > 0}
-    return columns | {"value": np.concatenate([np.empty(0, np.uint64), *keys]).astype(np.int64), "doc_id": np.concatenate([np.empty(0, np.int64), *doc_id])}
+        length = PASSAGE_SHINGLES // 2
+        before = np.array([0, length])
+    first = at[:, None] - before
+    window, column = np.nonzero((first >= left[:, None]) & (first + length <= right[:, None]))
+    first, own = first[window, column], shingles[at[window]]
+    if not whole:
+        return window, hashing.mix(shingles[first] * np.uint64(3) + shingles[first + length] * np.uint64(5) + own)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(shingles), dtype=np.uint64)])
+    runs = hashing.mix(sums[first + length + 1] - sums[first] + own)
+    orders = [hashing.mix(shingles + np.uint64(FUNCTIONS + 1 + k)) for k in range(2)]
+    nested = [(i, *found) for i, (a, l, r) in enumerate(zip(at.tolist(), left.tolist(), right.tolist(), strict=True)) for found in _nested(orders, l, r, a, a)]
+    numbers, one, other = np.array(nested, dtype=np.int64).reshape(-1, 3).T
+    alike = hashing.mix(shingles[one] * np.uint64(3) + shingles[other] * np.uint64(5) + shingles[at[numbers]])
+    return np.concatenate([window, numbers]), np.concatenate([runs, alike])
+
+
+def _contexts(batch: pa.RecordBatch, whole: bool) -> dict:
+    """Every window of each text once for each of its keys."""
+    windows = batch["windows"]
+    ends = np.cumsum(np.diff(windows.offsets.to_numpy()))
+    columns = dict(zip(("at", "left", "right", "open"), (c.to_numpy(zero_copy_only=False) for c in windows.flatten().flatten()), strict=True))
+    keys, rows, start = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for text, end in zip(batch["bytes"].to_pylist(), ends.tolist(), strict=True):
+        places = (columns[c][start:end].astype(np.int64) for c in ("at", "left", "right"))
+        window, found = _keys(hashing.shingles(hashing.words(text)[0]), *places, whole)
+        rows.append(start + window)
+        keys.append(found)
+        start = end
+    row = np.concatenate(rows)
+    doc_id = np.repeat(batch["doc_id"].to_numpy(), np.diff(ends, prepend=0))
+    return {name: values[row] for name, values in columns.items()} | {"doc_id": doc_id[row], "value": np.concatenate(keys).astype(np.int64)}
 
 
 def _regions(batch: pa.RecordBatch) -> dict:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
@@ -26,7 +27,6 @@ from clientela.workspace import saved
 
 #: Labelled documents that the lexicon is learned from.
 SAMPLE_DOCUMENTS = 20_000
-MOST_TERMS = 400
 FUZZY_LENGTH = 5
 FUZZY_WEIGHT = 0.9
 #: A term with so many words of clean texts one edit away is not looked for in misspelled form.
@@ -35,6 +35,7 @@ CITED_WEIGHT = 0.4
 CONTEXT_WORDS = 12
 QUOTES = re.compile("[\"“”«»]")
 REPORTING = set("said says called quote quoted word term wrote slur insult".split())
+LINE_END = re.compile("\n")
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -152,7 +153,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, usable: Column, limit
     share = F.col("toxic") / F.col("all")
     surprise = F.col("toxic") * F.log(share / base) + F.when(share < 1, (F.col("all") - F.col("toxic")) * F.log((1 - share) / (1 - base))).otherwise(0)
     least = math.log(max(1, counts.count())) + 2
-    rows = counts.where((share > 0.5) & (F.length("word") > 1) & (surprise > least)).orderBy(surprise.desc(), "word").limit(MOST_TERMS).collect()
+    rows = counts.where((share > 0.5) & (F.length("word") > 1) & (surprise > least)).orderBy(surprise.desc(), "word").collect()
     terms = {r["word"]: (r["toxic"] + 0.5) / (r["all"] + 1) for r in rows}
     matcher = Automaton(list(terms))
 
@@ -177,10 +178,14 @@ def score_text(text: str, lexicon: Lexicon, matcher: Automaton) -> tuple[float,
             hits.append((number, start, lexicon.terms[word], word))
         elif word not in lexicon.known_words and term not in lexicon.ambiguous:
             hits.append((number, start, lexicon.terms[term] * FUZZY_WEIGHT, term))
+    ends, quotes, words = ([m.span() for m in pattern.finditer(small)] if hits else [] for pattern in (LINE_END, QUOTES, WORD))
     best: dict[str, float] = {}
     for i, (number, start, weight, term) in enumerate(hits):
-        line = small[max(small.rfind("\n", 0, start), start - 500) + 1 : start]
-        cited = len(QUOTES.findall(line)) % 2 == 1 or bool(REPORTING & set(WORD.findall(line)[-3:]))
+        ended = bisect_left(ends, (start,))
+        line = (ends[ended - 1][1] if ended else 0,)
+        before = bisect_left(words, (start,))
+        reported = any(small[a:b] in REPORTING for a, b in words[max(bisect_left(words, line), before - 3) : before])
+        cited = (bisect_left(quotes, (start,)) - bisect_left(quotes, line)) % 2 == 1 or reported
         company = any(abs(other[0] - number) <= CONTEXT_WORDS for other in hits[max(0, i - 1) : i + 2] if other[0] != number)
         if cited and not company:
             weight *= CITED_WEIGHT

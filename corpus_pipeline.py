@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = similar_texts(docs)
     surplus = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     kept = docs.select(*COLUMNS).join(surplus, "doc_id", "left_anti")
-    same = F.coalesce(F.col("doc_id").cast("string"), F.uuid())
-    return kept.withColumns({"_id": same, "_text": F.xxhash64("text")}).dropDuplicates(["_id", "_text"]).select(*COLUMNS)
+    once = kept.where("doc_id is not null").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return once.select(*COLUMNS).unionByName(kept.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +48,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with less than 5 % of their words in benchmark passages."""
-    found = contamination(docs, load_table(spark, data_dir, "benchmark"))
-    leaked = found.where(is_contaminated()).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(leaked, "doc_id", "left_anti").select(*COLUMNS)
+    """Documents with less than 5 % of their words in benchmark passages.
+
+    Each is judged by its own text, also where rows share an id or have none.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), load_table(spark, data_dir, "benchmark"))
+    leaked = found.where(is_contaminated()).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.select(*COLUMNS, key.alias("_key")).join(leaked, "_key", "left_anti").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

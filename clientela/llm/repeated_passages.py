@@ -11,8 +11,9 @@ compared shingle by shingle.
 Every document is compared with the first one, by ``doc_id``, that has the same smallest hash, so a
 passage in a million documents makes a million pairs.  That first document may have only a phrase of
 the passage.  So windows that no repeated passage explains are compared again, with the first
-document that also has the same words around the smallest hash: the same run of fifty words, or the
-same shingles at both ends of such a run.  An exact run is always found this way.
+document that also has the same words around the smallest hash: the same run of 47 words, or the same
+smallest shingles by two further functions.  An exact run of fifty words is found this way, unless
+the first document with 47 of its words in a row has no more than 49 of them.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from clientela.functions.numeric import null_if_nan, round_half_even
 from clientela.operators.joins import join_on
-from clientela.operators.quantiles import exact_quantiles, in_intervals, split_points
+from clientela.operators.quantiles import exact_quantiles, in_intervals, split_points, stack_numbers
 from clientela.workspace import saved
 
 
@@ -46,22 +46,22 @@ def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFr
     Text columns must not be passed.  An all-null column gives n = 0 and null statistics.
     """
     by = list(by)
-    long = stack_columns(df, by, columns).withColumn("valor", null_if_nan("valor"))
     # The first of three scans; the quantiles take one to count and one to sort the few values around them.
     basic = split_points(
-        long, [*by, "columna", "orden"], F.col("valor"),
-        n=F.count("valor"), media=F.avg("valor"), desviacion=F.stddev_samp("valor"), minimo=F.min("valor"), maximo=F.max("valor"),
+        df, by, [null_if_nan(F.col(c).cast("double")) for c in columns],
+        n=F.count, media=F.avg, desviacion=F.stddev_samp, minimo=F.min, maximo=F.max,
     )
-    quartiles = exact_quantiles(long, [*by, "columna"], "valor", [0.25, 0.5, 0.75], splits=basic)
-    wide = quartiles.groupBy(*by, "columna").agg(
+    long = stack_numbers(df, by, [F.col(c) for c in columns])
+    quartiles = exact_quantiles(long, [*by, "orden"], "valor", [0.25, 0.5, 0.75], splits=basic)
+    wide = quartiles.groupBy(*by, "orden").agg(
         *[
             F.max(F.when(F.col("q") == q, F.col("valor"))).alias(name)
             for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
         ]
     )
-    out = join_on(basic, wide, by + ["columna"], "left")
+    out = join_on(basic, wide, by + ["orden"], "left")
     return out.select(
-        *by, "columna", F.col("orden").cast("int").alias("orden"), "n", "media",
+        *by, F.element_at(F.array(*map(F.lit, columns)), F.col("orden")).alias("columna"), "orden", "n", "media",
         F.when(F.col("n") >= 2, F.col("desviacion")).alias("desviacion"),
         "minimo", "p25", "p50", "p75", "maximo",
     )
@@ -170,9 +170,10 @@ def rank_separation(df: DataFrame, by: Sequence[str], code: str, columns: Sequen
     no task sorts all rows of a column.
     """
     keys = [*by, "columna"]
-    valued = stack_columns(df.where(F.col(code).isNotNull()).select(*by, code, *columns), [*by, code], columns)
-    valued = valued.select(*keys, code, null_if_nan("valor").alias("__v"))
-    splits = split_points(valued, keys, F.col("__v"))
+    coded = df.where(F.col(code).isNotNull())
+    name = F.element_at(F.array(*map(F.lit, columns)), F.col("orden")).alias("columna")
+    valued = stack_numbers(coded, [*by, code], [F.col(c) for c in columns]).select(*by, name, code, null_if_nan("valor").alias("__v"))
+    splits = split_points(coded, by, [null_if_nan(F.col(c).cast("double")) for c in columns]).select(*by, name, "__s")
     counted = in_intervals(valued.where(F.col("__v").isNotNull()), splits, keys).groupBy(*keys, "__b", "__v", code).agg(F.count("*").alias("__c"))
     counted = saved(counted)
     intervals = counted.groupBy(*keys, "__b").agg(F.sum("__c").alias("__size"))

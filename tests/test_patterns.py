@@ -6,9 +6,11 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clientela.operators.column_groups import missing_column_groups
 from clientela.operators.profiling import describe, rank_separation
+from clientela.operators.quantiles import split_points, stack_numbers
 from clientela.operators.sequences import frequent_sequences
 from clientela.workspace import saved
 
@@ -81,3 +83,14 @@ def test_describe_scans_its_input_three_times(spark):
     plan = describe(df, ["g"], ["measured_value"])._jdf.queryExecution().optimizedPlan().toString()
     # Two scans have ended when the split points and the counts between them are written.
     assert sum("Relation" in line and "measured_value" in line for line in plan.splitlines()) == 1
+
+
+def test_describe_sketches_every_column_of_a_group_in_one_row(spark):
+    df = spark.range(500).selectExpr("id % 3 AS g", *(f"nullif(id * {i}, 0) AS c{i}" for i in range(1, 60)))
+    found = {(r.g, r.columna): r for r in describe(df, ["g"], df.columns[1:]).collect()}
+    assert len(found) == 3 * 59
+    assert (found[0, "c7"].n, found[0, "c7"].orden, found[0, "c7"].minimo, found[0, "c7"].p50, found[0, "c7"].maximo) == (166, 7, 21.0, 1753.5, 3486.0)
+    columns = [F.col(c).cast("double") for c in df.columns[1:]]
+    stacked = stack_numbers(df, ["g"], columns)
+    assert "Generate" not in stacked._jdf.queryExecution().toString() and stacked.count() == 500 * 59
+    assert split_points(df, ["g"], columns).count() == 3 * 59

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clientela.operators.ordering import global_rank, top_k
 from clientela.operators.propensity import evaluate, stratified_split
+from clientela.operators.consolidate import latest_delivery, latest_delivery_in_order
 from clientela.operators.quantiles import exact_quantiles, group_medians
+from clientela.workspace import materialized
 
 
 def skewed(spark, n=5000):
@@ -128,3 +130,16 @@ def test_pair_statistics_match_brute_force(spark):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert got[k][:3] == v[:3] and abs(got[k][3] - v[3]) < 1e-12
+
+
+def test_a_consolidated_snapshot_moves_its_rows_once(spark, scratch_dir):
+    rows = spark.range(900).selectExpr(
+        "date_add(date'2024-01-31', cast(id % 3 AS int)) fecha_corte", "nullif(id % 100, 7) id_cliente",
+        "timestamp_seconds(id) recibido_en", "'a' archivo", "id fila",
+    )
+    kept = latest_delivery_in_order(rows)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Sort") < plan.index("Exchange")
+    assert sorted(kept.collect()) == sorted(latest_delivery(rows).collect()) and kept.count() == 297
+    table = materialized(spark, f"{scratch_dir}/one_move", "kept", lambda: kept, partition_by=["fecha_corte"], in_order=True)
+    assert sorted(table.collect()) == sorted(kept.collect())

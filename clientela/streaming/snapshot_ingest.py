@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clientela.operators.consolidate import latest_delivery
+from clientela.operators.consolidate import latest_delivery_in_order
 from clientela.table_store import TableStore
 
 CUT = "fecha_corte"
@@ -32,7 +32,7 @@ def start_snapshot_ingest(
         if cuts and TABLE in store:
             incoming = incoming.unionByName(store.read(TABLE).where(F.col(CUT).isin(cuts)))
         if cuts or TABLE not in store:
-            store.commit({TABLE: latest_delivery(incoming)}, by={TABLE: CUT})
+            store.commit({TABLE: latest_delivery_in_order(incoming)}, by={TABLE: CUT}, in_order=[TABLE])
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

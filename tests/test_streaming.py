@@ -9,6 +9,8 @@ from clientela.operators.consolidate import latest_delivery
 from clientela.operators.master import merge_changes, present_customers, valid_changes
 from clientela.streaming.customer_changes import master_table, start_change_stream
 from clientela.streaming.snapshot_ingest import snapshot_table, start_snapshot_ingest
+from clientela.schema import INVESTMENT_FLAGS
+from clientela.streaming.monthly_kpis import winners_of
 from clientela.table_store import TableStore
 
 T0 = dt.datetime(2025, 2, 1)
@@ -92,3 +94,19 @@ def test_a_batch_rewrites_only_what_it_touches(spark, tmp_path):
     assert len(before) == 64 and 1 <= sum(after[part] != write for part, write in before.items()) <= 2
     counts = {r.id_cliente: r.num_cambios for r in master_table(spark, first, spark.createDataFrame([], CHANGES).schema).collect()}
     assert counts[5] == 2 and counts[7] == 1 and len(counts) == 300
+
+
+def test_rows_in_order_are_stored_without_a_shuffle(spark, tmp_path):
+    store, rows = TableStore(spark, f"{tmp_path}/ordered"), spark.range(0, 40, 1, 4).selectExpr("id div 20 AS g", "id")
+    store.commit({"t": rows}, by={"t": "g"}, in_order=["t"])
+    assert sorted(store.read("t").collect()) == sorted(rows.collect())
+    # Each of the four tasks has written its own rows.
+    assert len(store.read("t").inputFiles()) == 4
+
+
+def test_live_figures_move_no_product_flags(spark):
+    flags = ", ".join(f"int(id % 2) {c}" for c in INVESTMENT_FLAGS)
+    rows = spark.sql(f"SELECT date'2024-01-31' fecha_corte, id id_cliente, timestamp_seconds(id) recibido_en, 'a' archivo, id fila, 1D totalpasta, {flags} FROM range(4)")
+    plan = winners_of(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(c in line for line in plan.splitlines() if "Window" in line for c in INVESTMENT_FLAGS)
+    assert winners_of(rows).where("inversor").count() == 2

@@ -50,6 +50,13 @@ def figures(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def winners_of(batch: DataFrame) -> DataFrame:
+    """The batch's winning row per cut and customer, with only the few columns that the figures need."""
+    return latest_delivery(batch.select(
+        CUT, "id_cliente", "recibido_en", "archivo", "fila", "totalpasta", holds_any(INVESTMENT_FLAGS).alias("inversor")
+    ))
+
+
 def start_monthly_kpis(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the live figures over the streaming snapshot rows ``rows``; results go under ``out_dir``."""
     spark = rows.sparkSession
@@ -57,11 +64,8 @@ def start_monthly_kpis(rows: DataFrame, out_dir: str, checkpoint_dir: str, avail
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         raw = batch.groupBy(CUT).agg(F.count(F.lit(1)).alias("filas"), F.max("recibido_en").alias("ultimo"))
-        candidates = latest_delivery(batch.where(F.col("id_cliente").isNotNull())).select(
-            CUT, "id_cliente", "recibido_en", "archivo", "fila", "totalpasta", holds_any(INVESTMENT_FLAGS).alias("inversor")
-        )
         write_batch(raw, f"{base}/raw", batch_id)
-        write_batch(candidates, f"{base}/candidates", batch_id)
+        write_batch(winners_of(batch), f"{base}/candidates", batch_id)
         mark_committed(spark, f"{base}/raw", batch_id)
         mark_committed(spark, f"{base}/candidates", batch_id)
         touched = spark.read.parquet(f"{base}/raw/batch_id={batch_id}").select(CUT).distinct()

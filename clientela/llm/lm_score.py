@@ -4,91 +4,141 @@ Two word n-gram models share one vocabulary, the 64-bit hashes of all words.  On
 target texts and the other the background.  Each token's loss under both models is taken, and the
 mean difference over a document says how much more it reads like the target than like the background.
 
-Words and word pairs are counted exactly, in a table that grows with the corpus and is joined to the
-distinct word pairs of every document.  Every task adds up its own counts before they are shuffled.
+Words and word pairs are counted exactly.  The documents are dealt to blocks of bounded size.  A block
+sends every word and pair it holds once, with its own counts, to the ranges of hashes that they belong
+to.  There the counts of all blocks are added up, and each block gets back the sums in the order of what
+it sent.  So a word costs little to move however often it occurs, and no table of pairs is ever stored.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm import hashing
-from clientela.workspace import saved
 
 PAIR_WEIGHT = 0.6
 MODELS = ("target", "background")
+# Characters of a block's texts, all of which one task holds in memory.
+BLOCK_CHARS = 12_000_000
+
+_SENT = "range long, block long, model int, terms binary, times binary"
+_SUMS = "block long, range long, target binary, background binary, target_tokens long, background_tokens long, vocabulary long"
+_SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their lowest bytes first, then the next ones and so on, which compresses well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
 
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
-def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each word, and the first place and number of every distinct pair; a text begins after hash 0."""
+
+def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each word (odd) and of its pair with the word before it (even); a text begins after hash 0."""
     before = np.concatenate([np.zeros(1, np.uint64), words])[: len(words)]
-    _, first, times = np.unique(hashing.mix(before * np.uint64(3) + words), return_index=True, return_counts=True)
-    return before, first, times
-
-
-def _counted(batch: pa.RecordBatch) -> dict:
-    """Distinct word pairs of each text."""
-    out = [np.empty((3, 0), np.int64)]
-    for text in batch["bytes"].to_pylist():
-        words = hashing.words(text)[0]
-        before, first, times = _pairs(words)
-        out.append(np.stack([before[first].astype(np.int64), words[first].astype(np.int64), times]))
-    return dict(zip(("before", "word", "times"), np.concatenate(out, axis=1), strict=True))
-
-
-def _own(batch: pa.RecordBatch) -> dict:
-    """Distinct word pairs of each document, with the document's own counts of both words; an empty one has a row too."""
-    names = ("row", "n_tokens", "before", "word", "times", "own_before", "own_word")
-    out, doc_id = [np.empty((len(names), 0), np.int64)], []
-    for row, doc, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "bytes")), strict=True):
-        words = hashing.words(text)[0]
-        n = len(words)
-        if n:
-            before, first, times = _pairs(words)
-            _, at, counts = np.unique(words, return_inverse=True, return_counts=True)
-            of_word = counts[at]
-            of_before = np.concatenate([[n], of_word[:-1]])
-            columns = (before[first].astype(np.int64), words[first].astype(np.int64), times, of_before[first], of_word[first])
-        else:
-            columns = (np.zeros(1, np.int64),) * 5
-        size = len(columns[0])
-        out.append(np.stack([np.full(size, row), np.full(size, n), *columns]))
-        doc_id += [doc] * size
-    return dict(zip(names, np.concatenate(out, axis=1), strict=True)) | {"doc_id": pa.array(doc_id, pa.int64())}
-
-
-def count_models(target: DataFrame, background: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Counts of every word pair and of its words in both models, and the totals.
-
-    The table has ``before, word`` and for each model its counts of the pair, of ``word`` and of
-    ``before``.  The totals are the tokens of each model and the size of the ``vocabulary``.
+    return words | np.uint64(1), hashing.mix(before * np.uint64(3) + words) & ~np.uint64(1)
+
+
+def _block_terms(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of each text, the distinct ones of all in order, the place of every key among them, and their counts."""
+    of_text = [_terms(hashing.words(text)[0]) for text in texts]
+    keys = np.concatenate([np.empty(0, np.uint64), *(k for both in of_text for k in both)])
+    return of_text, *np.unique(keys, return_inverse=True, return_counts=True)
+
+
+def _send(texts: list[bytes], block: int | None, model: int, ranges: int) -> pa.Table:
+    """The distinct terms of ``texts`` with their counts, one row for every range of keys, empty ones included."""
+    _, terms, _, times = _block_terms(texts)
+    starts = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
+    cuts = [*np.searchsorted(terms, starts).tolist(), len(terms)]
+    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+    return pa.table({
+        "range": pa.array(range(ranges), pa.int64()),
+        "block": pa.array([block] * ranges, pa.int64()),
+        "model": pa.array([model] * ranges, pa.int32()),
+        # Steps between sorted keys are shorter than the keys.
+        "terms": pa.array([_packed(np.diff(terms[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+        "times": pa.array([_packed(times[p]) for p in parts], pa.binary()),
+    })
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """Sums over one range of keys, for each block in the order of the terms that it sent."""
+    sent = sent.to_pydict()
+    terms = [np.cumsum(_unpacked(t), dtype=np.uint64) for t in sent["terms"]]
+    distinct, at = np.unique(np.concatenate(terms), return_inverse=True)
+    ends = np.cumsum([len(t) for t in terms])
+    places = np.split(at, ends[:-1])
+    sums = np.zeros((len(MODELS), len(distinct)), np.int64)
+    for place, model, times in zip(places, sent["model"], sent["times"], strict=True):
+        if model >= 0:
+            sums[model, place] += _unpacked(times).astype(np.int64)
+    is_word = (distinct & np.uint64(1)).astype(bool)
+    tokens = sums[:, is_word].sum(axis=1).tolist()
+    vocabulary = int(np.count_nonzero(sums[:, is_word].any(axis=0)))
+    asked = [(block, place) for block, place in zip(sent["block"], places, strict=True) if block is not None]
+    n = len(asked)
+    return pa.table({
+        "block": pa.array([block for block, _ in asked], pa.int64()),
+        "range": pa.array(sent["range"][:1] * n, pa.int64()),
+        **{m: pa.array([_packed(sums[i, place]) for _, place in asked], pa.binary()) for i, m in enumerate(MODELS)},
+        **{f"{m}_tokens": pa.array([tokens[i]] * n, pa.int64()) for i, m in enumerate(MODELS)},
+        "vocabulary": pa.array([vocabulary] * n, pa.int64()),
+    })
+
+
+def _own_counts(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs among ``keys``."""
+    _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[at]
+
+
+def _score(documents: pa.Table, sums: pa.Table) -> pa.Table:
+    """Mean losses of a block's documents under both models.
+
+    A token's probability is its pair's share interpolated with the word's.  The background has
+    counted the document itself, so there the document's own counts are taken off first.
     """
-    counted = [
-        hashing.map_rows(texts.select(hashing.utf8().alias("bytes")), _counted, "before long, word long, times long")
-        .select("before", "word", *((F.col("times") if m == model else F.lit(0).cast("long")).alias(m) for m in MODELS))
-        for model, texts in zip(MODELS, (target, background), strict=True)
-    ]
-    pairs = saved(counted[0].unionByName(counted[1]).groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS)))
-    words = saved(pairs.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in MODELS)))
-    totals = words.agg(*(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in MODELS), F.count("*").alias("vocabulary")).first().asDict()
-    # The beginning of a text counts like a word that stands before every token.
-    of_before = words.select(F.col("word").alias("before"), *(F.col(f"{m}_word").alias(f"{m}_before") for m in MODELS))
-    table = pairs.join(words, "word").join(of_before, "before", "left").fillna({f"{m}_before": totals[m] for m in MODELS})
-    return saved(table), totals
-
-
-def _loss(model: str, totals: dict[str, int], counted: bool) -> Column:
-    """Negative log probability of a token: its pair's share interpolated with the word's.
-
-    If the model has ``counted`` the document itself, the document's own counts are taken off first.
-    """
-    own = (lambda name: F.col(name)) if counted else (lambda name: F.lit(0))
-    single = (F.col(f"{model}_word") - own("own_word") + 1) / (F.lit(totals[model] + totals["vocabulary"]) - own("n_tokens"))
-    pair = (F.col(model) - own("times")) / (F.col(f"{model}_before") - own("own_before") + 1)
-    return -F.log(PAIR_WEIGHT * F.least(F.lit(1.0), pair) + (1 - PAIR_WEIGHT) * single)
+    of_text, _, at, _ = _block_terms(documents["bytes"].to_pylist())
+    sums = sums.sort_by("range")
+    vocabulary = sum(sums["vocabulary"].to_pylist())
+    counts = [np.concatenate([_unpacked(part) for part in sums[m].to_pylist()]).astype(np.int64) for m in MODELS]
+    totals = [sum(sums[f"{m}_tokens"].to_pylist()) for m in MODELS]
+    sizes, losses, start = [], ([], []), 0
+    for words, pairs in of_text:
+        n = len(words)
+        sizes.append(n)
+        of_word, of_pair = at[start : start + n], at[start + n : start + 2 * n]
+        start += 2 * n
+        if not n:
+            for loss in losses:
+                loss.append(None)
+            continue
+        own_word, own_pair = _own_counts(words), _own_counts(pairs)
+        for model, (count, total) in enumerate(zip(counts, totals, strict=True)):
+            word, pair, size = count[of_word], count[of_pair], total
+            if MODELS[model] == "background":
+                word, pair, size = word - own_word, pair - own_pair, total - n
+            # The beginning of a text counts like a word that stands before every token.
+            before = np.concatenate([[size], word[:-1]])
+            single = (word + 1) / (size + vocabulary)
+            chance = PAIR_WEIGHT * np.minimum(1.0, pair / (before + 1)) + (1 - PAIR_WEIGHT) * single
+            losses[model].append(float(-np.log(chance).mean()))
+    return pa.table({
+        "doc_id": documents["doc_id"], "n_tokens": pa.array(sizes, pa.int64()),
+        **{f"{m}_loss": pa.array(loss, pa.float64()) for m, loss in zip(MODELS, losses, strict=True)},
+    })
+
+
+def _characters(texts: DataFrame) -> int:
+    return texts.agg(F.coalesce(F.sum(F.length("text").cast("long")), F.lit(0))).first()[0]
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
@@ -99,14 +149,26 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, background
     contains the documents, so each is scored by what the others say.  Null and
     empty texts have no tokens and null losses.
     """
-    table, totals = count_models(target, background)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", hashing.utf8().alias("bytes"))
-    schema = "row long, doc_id long, n_tokens long, before long, word long, times long, own_before long, own_word long"
-    # Saved, so that a repeated task cannot number the rows anew, and Spark can split the join at frequent pairs.
-    own = saved(hashing.map_rows(rows, _own, schema))
-    losses = [
-        F.try_divide(F.sum(F.col("times") * _loss(m, totals, m == "background")), F.first("n_tokens")).alias(f"{m}_loss") for m in MODELS
-    ]
-    scored = own.join(table, ["before", "word"], "left").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_tokens").alias("n_tokens"), *losses)
-    scored = scored.select("doc_id", "n_tokens", *(F.when(F.col("n_tokens") > 0, F.col(f"{m}_loss")).alias(f"{m}_loss") for m in MODELS))
+    same = documents.sameSemantics(background)
+    others = [(MODELS.index("target"), target)] + ([] if same else [(MODELS.index("background"), background)])
+    blocks = math.ceil((_characters(documents) + sum(_characters(texts) for _, texts in others)) / BLOCK_CHARS) or 1
+    # Documents that are not the background themselves only ask for counts.
+    own_model = MODELS.index("background") if same else -1
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    dealt = documents.select(block, F.col("doc_id").cast("long").alias("doc_id"), hashing.utf8().alias("bytes"))
+
+    def send_block(key: tuple, texts: pa.Table) -> pa.Table:
+        return _send(texts["bytes"].to_pylist(), key[0].as_py(), own_model, blocks)
+
+    def send_batches(model: int):
+        def run(batches):
+            for batch in batches:
+                yield from _send(batch["bytes"].to_pylist(), None, model, blocks).to_batches()
+        return run
+
+    sent = dealt.groupBy("block").applyInArrow(send_block, _SENT)
+    for model, texts in others:
+        sent = sent.unionByName(texts.select(hashing.utf8().alias("bytes")).mapInArrow(send_batches(model), _SENT))
+    sums = sent.groupBy("range").applyInArrow(_add_up, _SUMS)
+    scored = dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score, _SCORES)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from clientela.llm import chat, contamination, hashing, lm_score, main_text, mer
 from clientela.llm.components import connected_components
 from clientela.llm.repeated_passages import compact_windows, remove_repeated_passages, similar_spans
 from clientela.sources.tables import load_table
+from clientela.workspace import workspace_root
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, key string, node long, regions string"
 
@@ -244,3 +246,15 @@ def test_cross_entropy_counts_every_pair_exactly(spark):
     others = total - 3
     assert found[100].target_loss == pytest.approx((loss(1, 2, 1, 2) + loss(1, 1, 1, 2) + loss(0, 1, 1, 2)) / 3)
     assert found[100].background_loss == pytest.approx((loss(1, others, 1, others) + loss(1, 1, 1, others) + loss(0, 1, 1, others)) / 3)
+
+
+def test_cross_entropy_stores_no_pairs_and_does_not_depend_on_blocks(spark, monkeypatch):
+    docs = documents(spark, [(i % 50, " ".join(prose(i, 300))) for i in range(60)] + [(None, None), (70, "")])
+    target = documents(spark, [(i, " ".join(prose(i, 100))) for i in range(20)])
+    stored = lambda: {p for p in Path(workspace_root(spark).removeprefix("file:")).rglob("*.parquet") if p.is_file()}
+    before = stored()
+    scores = lambda: sorted((str(r.doc_id), r.n_tokens, round(r.difference or 0, 9)) for r in lm_score.cross_entropy_difference(docs, target, docs).collect())
+    whole = scores()
+    monkeypatch.setattr(lm_score, "BLOCK_CHARS", 5_000)
+    assert scores() == whole and len(whole) == 62
+    assert stored() == before

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.text import normalize_code, normalize_operation
@@ -30,10 +30,9 @@ def unknown_operations(changes: DataFrame) -> DataFrame:
 
 def _latest_per_customer(changes: DataFrame) -> DataFrame:
     """Per customer: the last change by (event time, change id) and the number of changes."""
-    last = Window.partitionBy("id_cliente").orderBy(F.col("registrado_en").desc(), F.col("id_novedad").desc())
-    counts = changes.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("__count"))
-    top = changes.withColumn("__rn", F.row_number().over(last)).where(F.col("__rn") == 1).drop("__rn")
-    return top.join(counts, "id_cliente")
+    last = F.max_by(F.struct(*changes.columns), F.struct("registrado_en", "id_novedad")).alias("__last")
+    latest = changes.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(last, F.count(F.lit(1)).alias("__count"))
+    return latest.select("__last.*", "__count")
 
 
 def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def start_change_stream(
     bucket = F.pmod(F.xxhash64("id_cliente"), F.lit(buckets)).cast("int").alias(BUCKET)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = valid_changes(batch).select("*", bucket)
+        incoming = saved(valid_changes(batch).select("*", bucket))
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -43,8 +43,10 @@ def start_change_stream(
             incoming = incoming.join(applied.select("id_novedad"), "id_novedad", "left_anti")
             ids = ids.union(applied).distinct()
             state = state.drop(BUCKET)
-        merged = merge_changes(state, saved(incoming.drop(BUCKET)))
-        store.commit({MASTER: merged.select("*", bucket), APPLIED: ids}, by={MASTER: BUCKET, APPLIED: BUCKET})
+        merged = merge_changes(state, incoming.drop(BUCKET))
+        # Buckets are alike in size, so each goes to one task, and they are written side by side.
+        tables = {MASTER: merged.select("*", bucket).repartition(buckets, BUCKET), APPLIED: ids.repartition(buckets, BUCKET)}
+        store.commit(tables, by={MASTER: BUCKET, APPLIED: BUCKET}, in_order=tables)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

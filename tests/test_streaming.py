@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 
 from clientela.operators.consolidate import latest_delivery
@@ -110,3 +111,14 @@ def test_live_figures_move_no_product_flags(spark):
     plan = winners_of(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert not any(c in line for line in plan.splitlines() if "Window" in line for c in INVESTMENT_FLAGS)
     assert winners_of(rows).where("inversor").count() == 2
+
+
+def test_looking_into_a_store_starts_no_job(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/{uuid.uuid4().hex}")
+    store.commit({"numbers": spark.range(3)})
+    spark.sparkContext.setJobGroup("look", "look into the store")
+    try:
+        assert "numbers" in store and "letters" not in store and len(store.parts("numbers")) == 1
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("look")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

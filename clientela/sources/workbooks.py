@@ -14,9 +14,11 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from clientela.sources.xlsx import SHEET_ROWS, sheet_rows, write_sheets
+from clientela.sources.xlsx import SHEET_ROWS, sheet_batches, write_sheets
 from clientela.workspace import local_path
 
 MAX_DATA_ROWS = SHEET_ROWS - 1
-ROWS_AT_ONCE = 5_000
 _LATEST = "_LATEST"
 _MANIFEST = "manifest.json"
 
@@ -68,11 +69,29 @@ class _WorkbookReader(DataSourceReader):
     def read(self, partition: _Workbook) -> Iterator[pa.RecordBatch]:
         files, path = _opened(partition.path)
         with files.open_input_file(path) as file:
-            rows = sheet_rows(file, self.columns[2:])
-            while some := list(islice(rows, ROWS_AT_ONCE)):
-                cells = zip(*(values for _, values in some))
-                columns = [pa.array([partition.name] * len(some)), pa.array([number for number, _ in some], pa.int64()), *(pa.array(c, pa.string()) for c in cells)]
-                yield pa.RecordBatch.from_arrays(columns, names=self.columns)
+            for numbers, texts in sheet_batches(file, self.columns[2:]):
+                yield pa.RecordBatch.from_arrays([pa.repeat(partition.name, len(numbers)), numbers, *texts], names=self.columns)
+
+
+def sheet_parts(batches: Iterable[pa.RecordBatch], group: str, max_rows: int = MAX_DATA_ROWS) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """``batches`` cut where the value of ``group`` changes or a sheet is full, each with that value and the sheet's number."""
+    value, before = None, 0
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch.column(group)), 0
+        for end, own in zip(runs.run_ends.to_pylist(), runs.values.to_pylist()):
+            value, before = own, before if own == value else 0
+            while start < end:
+                size = min(end - start, max_rows - before % max_rows)
+                yield (value, before // max_rows), batch.slice(start, size)
+                start, before = start + size, before + size
+
+
+def numbered(parts: Iterable[tuple[tuple, pa.RecordBatch]]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    """The rows of one sheet with their sheet row numbers, from 2."""
+    number = 2
+    for _, batch in parts:
+        yield pa.array(range(number, number + batch.num_rows), pa.int64()), batch
+        number += batch.num_rows
 
 
 @dataclass
@@ -89,21 +108,18 @@ class _WorkbookWriter(DataSourceArrowWriter):
         self.columns = schema.fieldNames()
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
-        task, key = TaskContext.get(), self.columns.index(self.group)
+        task = TaskContext.get()
         files, folder = _opened(f"{self.folder}/{self.run}")
         files.create_dir(folder)
         written: list[dict] = []
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        for value, own in groupby(rows, key=lambda row: row[key]):
-            while (first := next(own, None)) is not None:
-                name = f"{self.group}={value}-part{task.partitionId():05d}-{len(written):05d}.xlsx"
-                body = enumerate(chain([first], islice(own, self.max_rows - 1)), 2)
-                # The name is final only once the file is whole, and a repeated task takes the same one.
-                passing = f"{folder}/{name}.{task.taskAttemptId()}.tmp"
-                with files.open_output_stream(passing) as out:
-                    n = write_sheets(out, [("Hoja1", self.columns, body)])
-                files.move(passing, f"{folder}/{name}")
-                written.append({self.group: None if value is None else str(value), "archivo": name, "filas": n})
+        for (value, _), parts in groupby(sheet_parts(batches, self.group, self.max_rows), key=itemgetter(0)):
+            name = f"{self.group}={value}-part{task.partitionId():05d}-{len(written):05d}.xlsx"
+            # The name is final only once the file is whole, and a repeated task takes the same one.
+            passing = f"{folder}/{name}.{task.taskAttemptId()}.tmp"
+            with files.open_output_stream(passing) as out:
+                n = write_sheets(out, [("Hoja1", self.columns, numbered(parts))])
+            files.move(passing, f"{folder}/{name}")
+            written.append({self.group: None if value is None else str(value), "archivo": name, "filas": n})
         return _Written(written)
 
     def commit(self, messages: list[_Written | None]) -> None:

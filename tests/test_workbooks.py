@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import cProfile
 import datetime as dt
+import pstats
 import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientela.sources import xlsx
 from clientela.sources.workbooks import encode_workbook, export_workbooks, latest_export, read_workbooks
-from clientela.sources.xlsx import sheet_rows, write_sheets
+from clientela.sources.xlsx import sheet_batches, sheet_rows, write_sheets
 
 SCHEMA = T.StructType([
     T.StructField("id_cliente", T.LongType()), T.StructField("tipcart", T.StringType()),
@@ -134,3 +137,56 @@ def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType())])
     assert sorted(r.id for r in read_workbooks(spark, current, schema).collect()) == list(range(8))
     assert export_workbooks(df.limit(0), folder, "grupo", ["id"]).count() == 0 and latest_export(folder) != current
+
+
+def in_rows(batches):
+    return [(number, list(values)) for numbers, texts in batches for number, *values in zip(numbers.to_pylist(), *(t.to_pylist() for t in texts))]
+
+
+def test_large_sheets_take_few_calls_a_row(tmp_path):
+    columns = [f"c{i}" for i in range(50)]
+    table = pa.RecordBatch.from_arrays([pa.array(range(4_000))] * 50, names=columns)
+    calls = cProfile.Profile()
+    with open(tmp_path / "large.xlsx", "w+b") as file:
+        calls.enable()
+        assert write_sheets(file, [("Hoja1", columns, [(pa.array(range(2, 4_002)), table)])]) == 4_000
+        assert sum(len(numbers) for numbers, _ in sheet_batches(file, columns)) == 4_000
+        calls.disable()
+    # The sheet has 200,000 cells.
+    assert pstats.Stats(calls).total_calls < 60_000
+
+
+def test_batches_equal_single_rows(tmp_path):
+    # Made up for the test: marks, references, line ends, missing numbers and an empty row.
+    table = pa.RecordBatch.from_pydict({
+        "texto": [" a<b>&amp; \r\n\"ñ€ ", "", None, None, "&#13;"], "doble": [0.1, float("nan"), None, -1e300, float("inf")],
+        "entero": [2**53 + 1, None, None, -3, 0], "cierto": [True, False, None, None, True],
+    })
+    rows = list(zip(range(2, 7), zip(*table.to_pydict().values())))
+    for name, body in (("whole", [(pa.array(range(2, 7)), table)]), ("single", rows)):
+        with open(tmp_path / name, "w+b") as file:
+            write_sheets(file, [("Hoja1", table.schema.names, body)])
+            wanted = ["cierto", "absent", "texto", "entero", "doble"]
+            found = in_rows(sheet_batches(file, wanted))
+            assert found == list(sheet_rows(file, wanted)) and [number for number, _ in found] == [2, 3, 5, 6]
+            assert found[0][1][2] == " a<b>&amp; \r\n\"ñ€ " and found[0][1][3] == str(2**53 + 1)
+    hand_written_workbook(tmp_path / "a.xlsx")
+    with open(tmp_path / "a.xlsx", "rb") as file:
+        assert in_rows(sheet_batches(file, ["tipcart", "edad"])) == [(2, [" par ", None]), (5, [None, "41.5"])]
+
+
+@pytest.mark.parametrize("rows", [
+    '<row r="1"><c r="A1" t="str"><v>a</v></c></row><row r="2"><c r="A2" t="inlineStr"><is><r><t>x</t></r><r><t>y</t></r></is></c></row>',
+    '<row><c t="str"><v>a</v></c></row><row><c t="str"><v>x</v></c></row>',
+    '<row r="1"><c r="A1" t="str"><v>a</v></c></row><row r="4"><!-- note --><c r="A4" s="1" t="str"><v><![CDATA[<x>]]></v></c></row>',
+    '<row r="1"><c r="A1" s="2" t="str"><v>a</v></c></row><row r="3" spans="1:2"><c r="A3" s="2"/><c r="B3"><v/></c></row><row r="5"><c r="A5" t="b"><v>1</v></c></row>',
+])
+def test_other_layouts_are_read_alike(tmp_path, rows):
+    with open(tmp_path / "a.xlsx", "w+b") as file:
+        write_sheets(file, [("Hoja1", ["a"], [])])
+    with zipfile.ZipFile(tmp_path / "a.xlsx") as old, zipfile.ZipFile(tmp_path / "b.xlsx", "w") as new:
+        for part in old.namelist():
+            sheet = f'<worksheet><sheetData>{rows}</sheetData></worksheet>'
+            new.writestr(part, sheet if part.startswith("xl/worksheets/") else old.read(part))
+    with open(tmp_path / "b.xlsx", "rb") as file:
+        assert in_rows(sheet_batches(file, ["a"])) == list(sheet_rows(file, ["a"])) != []

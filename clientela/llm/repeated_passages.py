@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm import hashing
-from clientela.workspace import saved
+from clientela.workspace import saved, saved_meanwhile
 
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - hashing.SHINGLE_WORDS + 1
@@ -250,7 +250,7 @@ def _pairs(shared: DataFrame, agreeing: int) -> DataFrame:
 def _repeats(named: DataFrame, pairs: DataFrame) -> DataFrame:
     """``doc_id, first_doc, first, last`` of every repeated passage between the ``pairs``."""
     # Both joins deal the same rows by doc_id, so Spark can shuffle the texts once for the two.
-    sources = saved(pairs).alias("pair").join(named.alias("source"), F.col("pair.first_doc") == F.col("source.doc_id"))
+    sources = pairs.alias("pair").join(named.alias("source"), F.col("pair.first_doc") == F.col("source.doc_id"))
     sources = sources.select("pair.*", hashing.utf8("source.text").alias("bytes"))
     regions = hashing.map_rows(sources, _regions, "doc_id long, first_doc long, part binary")
     by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "part")).alias("regions"))
@@ -258,8 +258,12 @@ def _repeats(named: DataFrame, pairs: DataFrame) -> DataFrame:
     return saved(hashing.map_rows(texts, _spans, "doc_id long, first_doc long, first int, last int"))
 
 
+def _by_document(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("doc_id").agg(F.collect_set(F.struct("at", "left", "right", "open")).alias("windows"))
+
+
 def _unexplained(named: DataFrame, shared: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``shared`` windows outside the passages found so far, by the words around their smallest hash."""
+    """Pairs by ``shared`` windows outside the passages found so far that also have words around their smallest hash in common."""
     spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     inside = F.exists("spans", lambda span: F.col("at").between(span["first"], span["last"]))
     later = shared.where("doc_id <> first.doc_id").join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
@@ -267,12 +271,15 @@ def _unexplained(named: DataFrame, shared: DataFrame, repeats: DataFrame) -> Dat
     left = shared.drop("open", "first").join(saved(later.select("value").distinct()), "value", "left_semi")
     left = left.join(later.withColumn("open", F.lit(True)), ["value", "doc_id", "at"], "left").fillna(False, "open")
     texts = named.select("doc_id", hashing.utf8().alias("bytes"))
-    for whole in (False, True):
-        by_document = left.groupBy("doc_id").agg(F.collect_set(F.struct("at", "left", "right", "open")).alias("windows"))
+
+    def keyed(by_document: DataFrame, whole: bool) -> DataFrame:
         schema = "value long, doc_id long, left int, at int, right int, open boolean"
-        keyed = saved(hashing.map_rows(texts.join(by_document, "doc_id"), lambda batch, whole=whole: _contexts(batch, whole), schema))
-        left = _shared(keyed)
-    return left
+        return hashing.map_rows(texts.join(by_document, "doc_id"), lambda batch: _contexts(batch, whole), schema)
+
+    with saved_meanwhile(keyed(_by_document(left), False), compression="zstd") as halves:
+        left = saved(_by_document(_shared(halves)), compression="zstd")
+    with saved_meanwhile(keyed(left, True), compression="zstd") as wholes:
+        return saved(_pairs(_shared(wholes), 1))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -286,10 +293,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     kept = documents.drop("n_words", "n_repeated", "repeats_of")
     named = kept.where("doc_id is not null")
     schema = "value long, doc_id long, left int, at int, right int"
-    windows = saved(hashing.map_rows(named.select("doc_id", hashing.utf8().alias("bytes")), _windows, schema))
-    shared = saved(_shared(windows.withColumn("open", F.lit(True))))
-    repeats = _repeats(named, _pairs(shared, AGREEING))
-    repeats = repeats.unionByName(_repeats(named, _pairs(_unexplained(named, shared, repeats), 1)))
+    windows = hashing.map_rows(named.select("doc_id", hashing.utf8().alias("bytes")), _windows, schema)
+    # Tables of windows are larger than the texts; zstd packs their small numbers well.
+    with saved_meanwhile(windows, compression="zstd") as windows:
+        shared = saved(_shared(windows.withColumn("open", F.lit(True))), compression="zstd")
+    repeats = _repeats(named, saved(_pairs(shared, AGREEING)))
+    repeats = repeats.unionByName(_repeats(named, _unexplained(named, shared, repeats)))
     by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "first", "last")).alias("_spans"))
 
     names = [c for c in kept.columns if c != "text"]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 from brute import shingles
 
 from clientela.llm.repeated_passages import PASSAGE_SHINGLES, compact_windows, remove_repeated_passages
+from clientela.workspace import workspace_root
 
 
 def prose(chosen: random.Random, n: int) -> list[str]:
@@ -36,3 +38,13 @@ def test_windows_of_equal_values():
     windows = compact_windows(np.full(80_000, 7, np.uint64), PASSAGE_SHINGLES)
     assert len(windows) == 80_000 - PASSAGE_SHINGLES + 1 and (windows[:, 0] == windows[:, 1]).all()
     assert len(compact_windows(np.arange(PASSAGE_SHINGLES - 1), PASSAGE_SHINGLES)) == 0
+
+
+def test_tables_of_windows_give_their_space_back(spark):
+    text = " ".join(prose(random.Random(3), 400))
+    steps = Path(workspace_root(spark).removeprefix("file:")) / "clientela/steps"
+    before = set(steps.glob("*"))
+    remove_repeated_passages(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()
+    kept = [spark.read.parquet(str(step)).columns for step in set(steps.glob("*")) - before]
+    # Only windows that another document shares stay; those carry the first document's window too.
+    assert kept and all("first" in columns for columns in kept if {"left", "at", "right"} <= set(columns))

@@ -175,16 +175,19 @@ def rank_separation(df: DataFrame, by: Sequence[str], code: str, columns: Sequen
     valued = stack_numbers(coded, [*by, code], [F.col(c) for c in columns]).select(*by, name, code, null_if_nan("valor").alias("__v"))
     splits = split_points(coded, by, [null_if_nan(F.col(c).cast("double")) for c in columns]).select(*by, name, "__s")
     counted = in_intervals(valued.where(F.col("__v").isNotNull()), splits, keys).groupBy(*keys, "__b", "__v", code).agg(F.count("*").alias("__c"))
-    counted = saved(counted)
-    intervals = counted.groupBy(*keys, "__b").agg(F.sum("__c").alias("__size"))
-    below = Window.partitionBy(*keys).orderBy("__b")
-    intervals = intervals.select(*keys, "__b", (F.sum("__size").over(below) - F.col("__size")).alias("__below"), F.sum("__size").over(Window.partitionBy(*keys)).alias("__n"))
     inside, equal = Window.partitionBy(*keys, "__b").orderBy("__v"), Window.partitionBy(*keys, "__b", "__v")
-    # The mean rank of equal values, counted from the middle of all ranks.
-    rank = F.col("__below") + F.sum("__c").over(inside) - (F.sum("__c").over(equal) - 1) / 2 - (F.col("__n") + 1) / 2
-    ranked = join_on(counted, intervals, [*keys, "__b"]).withColumn("__r", rank)
-    by_code = ranked.groupBy(*keys, code).agg(
-        F.sum("__c").alias("__rows"), F.sum(F.col("__c") * F.col("__r")).alias("__sum"), F.sum(F.col("__c") * F.col("__r") * F.col("__r")).alias("__squares")
+    # The mean rank of equal values inside their interval; from here on there are a few rows per interval.
+    ranked = counted.withColumn("__r", F.sum("__c").over(inside) - (F.sum("__c").over(equal) - 1) / 2)
+    parts = saved(ranked.groupBy(*keys, "__b", code).agg(
+        F.sum("__c").alias("__c"), F.sum(F.col("__c") * F.col("__r")).alias("__s"), F.sum(F.col("__c") * F.col("__r") * F.col("__r")).alias("__q")
+    ))
+    intervals = parts.groupBy(*keys, "__b").agg(F.sum("__c").alias("__size"))
+    below, n = F.sum("__size").over(Window.partitionBy(*keys).orderBy("__b")) - F.col("__size"), F.sum("__size").over(Window.partitionBy(*keys))
+    # Ranks are counted from the middle of all ranks, which moves those of an interval by the same number.
+    moved = join_on(parts, intervals.select(*keys, "__b", (below - (n + 1) / 2).alias("__o")), [*keys, "__b"])
+    by_code = moved.groupBy(*keys, code).agg(
+        F.sum("__c").alias("__rows"), F.sum(F.col("__s") + F.col("__o") * F.col("__c")).alias("__sum"),
+        F.sum(F.col("__q") + 2 * F.col("__o") * F.col("__s") + F.col("__o") * F.col("__o") * F.col("__c")).alias("__squares"),
     )
     tested = by_code.groupBy(*keys).agg(
         F.sum("__rows").alias("n"), F.count("*").alias("codigos"), F.sum(F.col("__sum") * F.col("__sum") / F.col("__rows")).alias("__between"), F.sum("__squares").alias("__all")

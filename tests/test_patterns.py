@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.operators.column_groups import missing_column_groups
+from clientela.operators import profiling
 from clientela.operators.profiling import describe, rank_separation
-from clientela.operators.quantiles import split_points, stack_numbers
+from clientela.operators.quantiles import in_intervals, split_points, stack_numbers
 from clientela.operators.sequences import frequent_sequences
 from clientela.workspace import saved
 
@@ -94,3 +95,28 @@ def test_describe_sketches_every_column_of_a_group_in_one_row(spark):
     stacked = stack_numbers(df, ["g"], columns)
     assert "Generate" not in stacked._jdf.queryExecution().toString() and stacked.count() == 500 * 59
     assert split_points(df, ["g"], columns).count() == 3 * 59
+
+
+def test_rank_separation_stores_few_rows_of_many_values(spark, monkeypatch):
+    stored = []
+
+    def recorded(df):
+        stored.append(saved(df))
+        return stored[-1]
+
+    monkeypatch.setattr(profiling, "saved", recorded)
+    df = spark.range(6000).selectExpr("1 g", "id % 2 code", "id * 1.5D v")
+    row = rank_separation(df, ["g"], "code", ["v"]).first()
+    assert (row.n, row.codigos) == (6000, 2) and row.separacion < 1e-6
+    assert stored and all(table.count() <= 2 * 511 for table in stored)
+
+
+def test_values_find_their_interval_without_moving(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 3 g", "double(id) __v")
+        plan = in_intervals(rows, split_points(rows, ["g"], [F.col("__v")]), ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
